@@ -29,14 +29,23 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     Keys stay exactly as stored; ratings are plain decimals in [1, 5] and times are
     unsigned integers, both after trimming white space. Repeated rows are kept.
     """
-    return (with_rejection_reason(raw).where(F.col("reason").isNull())
+    return clean_of_tagged(with_rejection_reason(raw))
+
+
+def clean_of_tagged(tagged: DataFrame) -> DataFrame:
+    """The typed clean rows of a frame that already carries ``reason``."""
+    return (tagged.where(F.col("reason").isNull())
             .select("user_id", "item_id", rating_value(F.col("rating")).alias("rating"),
                     ts_value(F.col("ts")).alias("ts"), "src_file"))
 
 
 def quarantined_ratings(raw: DataFrame) -> DataFrame:
     """Rejected rows, as stored, with their ``reason``."""
-    return with_rejection_reason(raw).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    return quarantine_of_tagged(with_rejection_reason(raw))
+
+
+def quarantine_of_tagged(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
 
 
 # ---------------------------------------------------------------- activity filters

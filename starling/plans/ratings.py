@@ -33,8 +33,8 @@ def validate_job(raw: DataFrame, output: str) -> DataFrame:
     """Write the typed clean table to ``output/clean`` and rejected rows to ``output/quarantine``."""
     spark = raw.sparkSession
     tagged = ops.with_rejection_reason(raw).checkpoint()
-    write_table(ops.quarantined_ratings(tagged), f"{output}/quarantine")
-    write_table(ops.clean_ratings(tagged.drop("reason")), f"{output}/clean")
+    write_table(ops.quarantine_of_tagged(tagged), f"{output}/quarantine")
+    write_table(ops.clean_of_tagged(tagged), f"{output}/clean")
     return spark.read.parquet(f"{output}/clean")
 
 
@@ -187,12 +187,12 @@ def prepare_random(raw: DataFrame, seed: int = ops.DEFAULT_SEED, min_ratings: in
     ``user_id int, item_id int, rating, is_test``. One pair of maps serves both sides.
     """
     tagged = ops.with_rejection_reason(raw)
-    active = ops.active_user_ratings(ops.clean_ratings(tagged.drop("reason")), min_ratings).checkpoint()
+    active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
     user_map = ids.dense_id_map(active, "user_id")
     item_map = ids.dense_id_map(active, "item_id")
     split = ops.hash_split(active, seed).select("user_id", "item_id", "rating", "is_test")
     encoded = ids.encode_ids(split, user_map, item_map)
-    return encoded, user_map, item_map, ops.quarantined_ratings(tagged)
+    return encoded, user_map, item_map, ops.quarantine_of_tagged(tagged)
 
 
 def prepare_latest(raw: DataFrame, one_in: int = 10, min_ratings: int = 3):
@@ -202,14 +202,14 @@ def prepare_latest(raw: DataFrame, one_in: int = 10, min_ratings: int = 3):
     triples. Returns ``(encoded, user_map, item_map, quarantine)``.
     """
     tagged = ops.with_rejection_reason(raw)
-    active = ops.active_user_ratings(ops.clean_ratings(tagged.drop("reason")), min_ratings).checkpoint()
+    active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
     user_map = ids.dense_id_map(active, "user_id")
     item_map = ids.dense_id_map(active, "item_id")
     test = ops.latest_holdout(active, one_in)
     train = ops.training_remainder(active, test)
     both = (train.withColumn("is_test", F.lit(False))
             .unionByName(test.withColumn("is_test", F.lit(True))))
-    return ids.encode_ids(both, user_map, item_map), user_map, item_map, ops.quarantined_ratings(tagged)
+    return ids.encode_ids(both, user_map, item_map), user_map, item_map, ops.quarantine_of_tagged(tagged)
 
 
 def write_prepared(encoded: DataFrame, user_map: DataFrame, item_map: DataFrame, quarantine: DataFrame,

@@ -18,16 +18,19 @@ SPLIT_SCHEMA = T.StructType([
     T.StructField("rating", T.DoubleType()),
 ])
 
-# Keep every byte of a field: no trimming, and an empty quoted field stays ''
-# while an empty unquoted field is null.
-_CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-              "nullValue": "", "emptyValue": '""', "mode": "FAILFAST"}
+# Keep every byte of a field. Reading: no trimming, an empty unquoted field is null
+# and a quoted empty field ("") is the empty string. Writing: no trimming, null as
+# an empty unquoted field and the empty string quoted, so the two stay apart.
+CSV_READ_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                  "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
+CSV_WRITE_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                   "nullValue": "", "emptyValue": '""'}
 
 
 def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export files; ``src_file`` is the name of the file each row came from."""
     return (spark.read.schema(RAW_RATING_SCHEMA)
-            .options(**_CSV_EXACT).option("header", "false")
+            .options(**CSV_READ_EXACT).option("header", "false")
             .csv(path)
             .withColumn("src_file", F.col("_metadata.file_name")))
 
@@ -35,7 +38,7 @@ def read_raw_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_raw_ratings_csv(df: DataFrame, path: str) -> None:
     """Write rating rows as headerless export CSV with values kept exactly."""
     (df.select(*EXPORT_COLUMNS).write.mode("overwrite")
-       .options(**_CSV_EXACT).option("header", "false").csv(path))
+       .options(**CSV_WRITE_EXACT).option("header", "false").csv(path))
 
 
 def read_split_csv(spark: SparkSession, path: str) -> DataFrame:
