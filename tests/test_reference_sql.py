@@ -1,0 +1,73 @@
+"""Each table-folder job against the DuckDB SQL that states its result, on the smallest tables."""
+
+import pytest
+
+from starling.plans import evaluation, ratings, search, text
+
+from tests.helpers import assert_matches_sql, duck
+
+CASES = [
+    (text.word_count_space, text.WORD_COUNT_SPACE_SQL),
+    (text.word_count_word, text.WORD_COUNT_WORD_SQL),
+    (text.initial_letter_count, text.INITIAL_LETTER_COUNT_SQL),
+    (text.tokens_space, text.TOKENS_SPACE_SQL),
+    (text.tokens_word, text.TOKENS_WORD_SQL),
+    (search.term_file_terms_query, search.TERM_FILE_TERMS_SQL),
+    (search.reviews_to_documents, search.REVIEWS_TO_DOCUMENTS_SQL),
+    (search.tokens_alnum, search.TOKENS_ALNUM_SQL),
+    (search.content_tokens, search.CONTENT_TOKENS_SQL),
+    (search.term_frequencies, search.TERM_FREQUENCIES_SQL),
+    (search.document_frequencies, search.DOCUMENT_FREQUENCIES_SQL),
+    (search.tf_idf, search.TF_IDF_SQL),
+    (search.tf_idf_normalized, search.TF_IDF_NORMALIZED_SQL),
+    (search.cosine_scores, search.COSINE_SCORES_SQL),
+    (search.review_search_top20, search.REVIEW_SEARCH_TOP20_SQL),
+    (search.batch_search_all_queries, search.BATCH_SEARCH_ALL_QUERIES_SQL),
+    (search.search_shared_documents, search.SEARCH_SHARED_DOCUMENTS_SQL),
+    (ratings.raw_ratings_validate, ratings.RAW_RATINGS_VALIDATE_SQL),
+    (ratings.ratings_quarantine, ratings.RATINGS_QUARANTINE_SQL),
+    (ratings.ratings_profile, ratings.RATINGS_PROFILE_SQL),
+    (ratings.user_activity, ratings.USER_ACTIVITY_SQL),
+    (ratings.item_activity, ratings.ITEM_ACTIVITY_SQL),
+    (ratings.activity_distribution, ratings.ACTIVITY_DISTRIBUTION_SQL),
+    (ratings.users_activity_between, ratings.USERS_ACTIVITY_BETWEEN_SQL),
+    (ratings.activity_histogram, ratings.ACTIVITY_HISTOGRAM_SQL),
+    (ratings.activity_report, ratings.ACTIVITY_REPORT_SQL),
+    (ratings.user_item_sets, ratings.USER_ITEM_SETS_SQL),
+    (ratings.user_history, ratings.USER_HISTORY_SQL),
+    (ratings.active_user_ratings, ratings.ACTIVE_USER_RATINGS_SQL),
+    (ratings.active_users_and_items, ratings.ACTIVE_USERS_AND_ITEMS_SQL),
+    (ratings.latest_rating_per_pair, ratings.LATEST_RATING_PER_PAIR_SQL),
+    (ratings.user_id_map, ratings.USER_ID_MAP_SQL),
+    (ratings.item_id_map, ratings.ITEM_ID_MAP_SQL),
+    (ratings.encoded_ratings, ratings.ENCODED_RATINGS_SQL),
+    (ratings.hash_split, ratings.HASH_SPLIT_SQL),
+    (ratings.distinct_test_users, ratings.DISTINCT_TEST_USERS_SQL),
+    (ratings.test_user_train_rows, ratings.TEST_USER_TRAIN_ROWS_SQL),
+    (ratings.latest_holdout, ratings.LATEST_HOLDOUT_SQL),
+    (ratings.training_remainder, ratings.TRAINING_REMAINDER_SQL),
+    (ratings.prepare_ratings_random, ratings.PREPARE_RATINGS_RANDOM_SQL),
+    (ratings.prepare_ratings_latest, ratings.PREPARE_RATINGS_LATEST_SQL),
+    (evaluation.rec_lists_long, evaluation.REC_LISTS_LONG_SQL),
+    (evaluation.unseen_top_k, evaluation.UNSEEN_TOP_K_SQL),
+    (evaluation.first_hits, evaluation.FIRST_HITS_SQL),
+    (evaluation.stored_recs_conversion_rate, evaluation.STORED_RECS_CONVERSION_RATE_SQL),
+    (evaluation.popularity_conversion_rate, evaluation.POPULARITY_CONVERSION_RATE_SQL),
+    (evaluation.item_mean_predictions, evaluation.ITEM_MEAN_PREDICTIONS_SQL),
+    (evaluation.item_mean_mse, evaluation.ITEM_MEAN_MSE_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def con(small_tables):
+    return duck(small_tables)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, small_tables, con, job, sql):
+    assert_matches_sql(job(spark, small_tables), con, sql)
+
+
+def test_search_at_larger_scale(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    assert_matches_sql(search.review_search_top20(spark, tables), duck(tables), search.REVIEW_SEARCH_TOP20_SQL)
