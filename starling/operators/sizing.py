@@ -11,7 +11,13 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger inputs keep a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return counted_broadcast(df, max_rows)[0]
+
+
+def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, int]:
+    """``(df, rows)``, with ``df`` hinted for broadcast when ``rows <= max_rows``."""
+    n = df.count()
+    return (F.broadcast(df) if n <= max_rows else df), n
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
