@@ -39,6 +39,12 @@ def clean_of_tagged(tagged: DataFrame) -> DataFrame:
                     ts_value(F.col("ts")).alias("ts"), "src_file"))
 
 
+def cast_ratings(raw: DataFrame, keep_ts: bool = True) -> DataFrame:
+    """Clean rows typed as ``user_id, item_id, rating[, ts]`` (the time optionally dropped)."""
+    cols = RATING_COLUMNS if keep_ts else ["user_id", "item_id", "rating"]
+    return clean_ratings(raw).select(*cols)
+
+
 def quarantined_ratings(raw: DataFrame) -> DataFrame:
     """Rejected rows, as stored, with their ``reason``."""
     return quarantine_of_tagged(with_rejection_reason(raw))
@@ -115,6 +121,23 @@ def hash_split(ratings: DataFrame, seed: int = DEFAULT_SEED, threshold: float =
     return ratings.withColumn("is_test", h >= F.lit(threshold))
 
 
+def random_split(ratings: DataFrame, test_fraction: float = 0.1, seed: int = DEFAULT_SEED,
+                 method: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """``(train, test)`` at row level, not stratified.
+
+    ``method="hash"`` (default) uses :func:`hash_split`, reproducible whatever the
+    partitioning, with every copy of a pair on one side. ``method="sample"`` uses
+    ``randomSplit``, which is seeded but changes with the partition layout.
+    """
+    if method == "hash":
+        split = hash_split(ratings, seed, 1.0 - test_fraction)
+        return split.where(~F.col("is_test")).drop("is_test"), split.where(F.col("is_test")).drop("is_test")
+    if method == "sample":
+        train, test = ratings.randomSplit([1.0 - test_fraction, test_fraction], seed)
+        return train, test
+    raise ValueError(f"unknown split method {method!r}; use 'hash' or 'sample'")
+
+
 def distinct_test_users(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_test")).select("user_id").distinct()
 

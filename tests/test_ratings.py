@@ -161,3 +161,20 @@ def test_no_python_udf_in_preparation_plans(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_random_split_methods(spark):
+    rows = [(f"u{i % 50}", f"i{i % 77}", 1.0) for i in range(4000)]
+    df = spark.createDataFrame(rows, "user_id string, item_id string, rating double")
+    train, test = ops.random_split(df, 0.1)
+    assert train.count() + test.count() == 4000
+    flagged = ops.hash_split(df)
+    assert test.count() == flagged.where("is_test").count()
+    s_train, s_test = ops.random_split(df, 0.25, method="sample")
+    assert s_train.count() + s_test.count() == 4000 and 0.15 < s_test.count() / 4000 < 0.35
+
+
+def test_cast_ratings_drops_time_on_request(spark):
+    raw = _raw(spark, [("u", "i", "4.0", "1"), ("u", "i", "bad", "1")])
+    assert ops.cast_ratings(raw, keep_ts=False).columns == ["user_id", "item_id", "rating"]
+    assert ops.cast_ratings(raw).count() == 1
