@@ -11,28 +11,41 @@ _ROW_BITS = 33
 
 
 def dense_id_map(df: DataFrame, column: str, num_partitions: int | None = None) -> DataFrame:
-    """``key, id``: each distinct non-null key's 0-based position in ascending byte order.
+    """``key, id``: each distinct non-null key's 0-based position in ascending byte order."""
+    return dense_id_maps(df, [column], num_partitions)[column]
 
-    No single task sees all keys: the distinct keys are range-partitioned and sorted
-    within partitions, each row's position inside its partition is read from
-    monotonically_increasing_id, and the partition's offset (the number of keys in
-    all earlier partitions) is added. The ranged table is checkpointed so that the
+
+def dense_id_maps(df: DataFrame, columns: list[str], num_partitions: int | None = None) -> dict[str, DataFrame]:
+    """One ``key, id`` map per column, all built from a single pass over ``df``.
+
+    No single task sees all keys: the distinct (column, key) pairs are
+    range-partitioned and sorted within partitions, each row's position inside its
+    partition is read from monotonically_increasing_id, and the id adds the number
+    of the column's keys in all earlier partitions. A partition may hold the end of
+    one column's keys and the start of the next, so offsets and first positions are
+    kept per (column, partition). The ranged table is checkpointed so that the
     sampled range bounds and the positions are fixed before offsets are computed.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(F.col(column).alias("key")).where(F.col("key").isNotNull()).distinct()
+    keys = None
+    for side, column in enumerate(columns):
+        part = df.select(F.lit(side).alias("side"), F.col(column).alias("key")).where(F.col("key").isNotNull())
+        keys = part if keys is None else keys.unionByName(part)
+    keys = keys.distinct()
     mid = F.monotonically_increasing_id()
-    ranged = (keys.repartitionByRange(n, "key").sortWithinPartitions("key")
-              .select("key", F.shiftright(mid, _ROW_BITS).alias("part"),
-                      F.bitwise_not(F.shiftleft(F.lit(-1).cast("bigint"), _ROW_BITS)).bitwiseAND(mid).alias("pos"))
+    low_bits = F.bitwise_not(F.shiftleft(F.lit(-1).cast("bigint"), _ROW_BITS))
+    ranged = (keys.repartitionByRange(n, "side", "key").sortWithinPartitions("side", "key")
+              .select("side", "key", F.shiftright(mid, _ROW_BITS).alias("part"), low_bits.bitwiseAND(mid).alias("pos"))
               .checkpoint())
-    # one row per partition: offsets are a running total over at most n rows
-    sizes = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
-    running = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(running), F.lit(0)).alias("offset"))
-    return (ranged.join(F.broadcast(offsets), "part")
-            .select("key", (F.col("offset") + F.col("pos")).cast("int").alias("id")))
+    # one row per (column, partition): offsets are running totals over at most
+    # n rows per column, so the broadcast is bounded by the partition count
+    sizes = ranged.groupBy("side", "part").agg(F.count(F.lit(1)).alias("size"), F.min("pos").alias("first"))
+    earlier = Window.partitionBy("side").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("side", "part", "first", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    ids = (ranged.join(F.broadcast(offsets), ["side", "part"])
+           .select("side", "key", (F.col("offset") + F.col("pos") - F.col("first")).cast("int").alias("id")))
+    return {column: ids.where(F.col("side") == side).select("key", "id") for side, column in enumerate(columns)}
 
 
 def encode_ids(ratings: DataFrame, user_map: DataFrame, item_map: DataFrame) -> DataFrame:

@@ -154,7 +154,8 @@ def item_id_map(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_ratings(spark: SparkSession, tables: str) -> DataFrame:
     active = _active(spark, tables).checkpoint()
-    return ids.encode_ids(active, ids.dense_id_map(active, "user_id"), ids.dense_id_map(active, "item_id"))
+    maps = ids.dense_id_maps(active, ["user_id", "item_id"])
+    return ids.encode_ids(active, maps["user_id"], maps["item_id"])
 
 
 def hash_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -188,8 +189,8 @@ def prepare_random(raw: DataFrame, seed: int = ops.DEFAULT_SEED, min_ratings: in
     """
     tagged = ops.with_rejection_reason(raw)
     active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
-    user_map = ids.dense_id_map(active, "user_id")
-    item_map = ids.dense_id_map(active, "item_id")
+    maps = ids.dense_id_maps(active, ["user_id", "item_id"])
+    user_map, item_map = maps["user_id"], maps["item_id"]
     split = ops.hash_split(active, seed).select("user_id", "item_id", "rating", "is_test")
     encoded = ids.encode_ids(split, user_map, item_map)
     return encoded, user_map, item_map, ops.quarantine_of_tagged(tagged)
@@ -203,8 +204,8 @@ def prepare_latest(raw: DataFrame, one_in: int = 10, min_ratings: int = 3):
     """
     tagged = ops.with_rejection_reason(raw)
     active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
-    user_map = ids.dense_id_map(active, "user_id")
-    item_map = ids.dense_id_map(active, "item_id")
+    maps = ids.dense_id_maps(active, ["user_id", "item_id"])
+    user_map, item_map = maps["user_id"], maps["item_id"]
     test = ops.latest_holdout(active, one_in)
     train = ops.training_remainder(active, test)
     both = (train.withColumn("is_test", F.lit(False))

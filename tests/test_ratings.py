@@ -178,3 +178,14 @@ def test_cast_ratings_drops_time_on_request(spark):
     raw = _raw(spark, [("u", "i", "4.0", "1"), ("u", "i", "bad", "1")])
     assert ops.cast_ratings(raw, keep_ts=False).columns == ["user_id", "item_id", "rating"]
     assert ops.cast_ratings(raw).count() == 1
+
+
+def test_dense_id_maps_share_one_pass(spark):
+    rnd = random.Random(8)
+    rows = [(f"u{rnd.randint(0, 900)}", f"i{rnd.randint(0, 400)}") for _ in range(5000)]
+    df = spark.createDataFrame(rows, "user_id string, item_id string")
+    maps = ids.dense_id_maps(df, ["user_id", "item_id"], num_partitions=5)
+    for column, index in (("user_id", 0), ("item_id", 1)):
+        got = sorted((r.id, r.key) for r in maps[column].collect())
+        expected = sorted({r[index] for r in rows})
+        assert [k for _, k in got] == expected and [i for i, _ in got] == list(range(len(expected)))
