@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.sizing import broadcast_if_small
+
 RATINGS_VIEW = "ratings"
 
 # Profile of a ratings view: all rows, distinct keys, single-rating users and the
@@ -93,7 +95,8 @@ def density_histogram(values: DataFrame, value: str, bins: int = 100, group: str
     floor((x - lo) * bins / (hi - lo)), exact for integer values, and x = max in the
     last bin. Empty bins are included and the densities integrate to 1. Values are
     first reduced to (value, frequency), so binning and the join with the per-group
-    range (one row per group) work on distinct values only.
+    range (one row per group, broadcast after its rows are counted) work on
+    distinct values only.
     """
     key = group or "_group"
     if group is None:
@@ -110,7 +113,7 @@ def density_histogram(values: DataFrame, value: str, bins: int = 100, group: str
     x = F.col(value)
     bin_of = F.when(equal, F.lit(bins // 2)).otherwise(
         F.least(F.floor((x - lo) * F.lit(bins) / (hi - lo)), F.lit(bins - 1)))
-    counts = (freq.join(F.broadcast(stats), key)
+    counts = (freq.join(broadcast_if_small(stats), key)
               .select(key, bin_of.cast("int").alias("bin"), "f")
               .groupBy(key, "bin").agg(F.sum("f").alias("count")))
     grid = stats.select(key, "lo_f", "width", "total",
