@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.session import checkpoint
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the
 # row's position within its partition in the lower 33.
 _ROW_BITS = 33
@@ -35,9 +37,9 @@ def dense_id_maps(df: DataFrame, columns: list[str], num_partitions: int | None
     keys = keys.distinct()
     mid = F.monotonically_increasing_id()
     low_bits = F.bitwise_not(F.shiftleft(F.lit(-1).cast("bigint"), _ROW_BITS))
-    ranged = (keys.repartitionByRange(n, "side", "key").sortWithinPartitions("side", "key")
-              .select("side", "key", F.shiftright(mid, _ROW_BITS).alias("part"), low_bits.bitwiseAND(mid).alias("pos"))
-              .checkpoint())
+    ranged = checkpoint(
+        keys.repartitionByRange(n, "side", "key").sortWithinPartitions("side", "key")
+        .select("side", "key", F.shiftright(mid, _ROW_BITS).alias("part"), low_bits.bitwiseAND(mid).alias("pos")))
     # one row per (column, partition): offsets are running totals over at most
     # n rows per column, so the broadcast is bounded by the partition count
     sizes = ranged.groupBy("side", "part").agg(F.count(F.lit(1)).alias("size"), F.min("pos").alias("first"))

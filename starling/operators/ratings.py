@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.session import checkpoint
 from starling.functions.hashing import split_hash
 from starling.functions.validation import rating_value, rejection_reason, ts_value
 
@@ -83,14 +84,14 @@ def iterative_core_filter(clean: DataFrame, min_user: int = 2, min_item: int = 2
     which keeps lineage flat and survives executor loss. The loop ends when a round
     removes nothing; the survivors are then semi-joined back to the full rows.
     """
-    pairs = clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w")).checkpoint()
+    pairs = checkpoint(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w")))
     size = pairs.count()
     for _ in range(max_rounds):
         users = (pairs.groupBy("user_id").agg(F.sum("w").alias("nu"))
                  .where(F.col("nu") >= min_user).select("user_id"))
         items = (pairs.groupBy("item_id").agg(F.sum("w").alias("ni"))
                  .where(F.col("ni") >= min_item).select("item_id"))
-        kept = pairs.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi").checkpoint()
+        kept = checkpoint(pairs.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi"))
         kept_size = kept.count()
         pairs = kept
         if kept_size == size:

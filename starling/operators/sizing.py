@@ -25,8 +25,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A single large Parquet row group is read by one task; text work on it (tokenizing
     whole reviews) would then run on one core. Inputs that already have enough
-    splits are left as they are, with no extra shuffle.
+    splits are left as they are, with no extra shuffle, and so are streams, whose
+    micro-batches are split by the file source.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

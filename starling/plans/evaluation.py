@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.session import checkpoint
 from starling.operators import evaluate as ev
 from starling.operators import ratings as rops
 from starling.plans.ratings import _CLEAN_CTE, _MAPS_CTE, _active, _raw, prepare_random
@@ -17,12 +18,12 @@ POPULARITY_POOL = 50
 
 
 def _split(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    split = rops.hash_split(_active(spark, tables)).select("user_id", "item_id", "rating", "is_test").checkpoint()
+    split = checkpoint(rops.hash_split(_active(spark, tables)).select("user_id", "item_id", "rating", "is_test"))
     return split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
 
 def _prepared(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    encoded = prepare_random(_raw(spark, tables))[0].checkpoint()
+    encoded = checkpoint(prepare_random(_raw(spark, tables))[0])
     return encoded.where(~F.col("is_test")), encoded.where(F.col("is_test"))
 
 

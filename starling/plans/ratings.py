@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import ids, profile
 from starling.operators import ratings as ops
-from starling.session import work_path
+from starling.session import checkpoint, work_path
 from starling.sources.ratings import read_raw_ratings_csv, read_split_csv, write_split_csv
 from starling.sources.results import write_table
 from starling.sources.tables import read_table
@@ -32,7 +32,7 @@ def _active(spark: SparkSession, tables: str) -> DataFrame:
 def validate_job(raw: DataFrame, output: str) -> DataFrame:
     """Write the typed clean table to ``output/clean`` and rejected rows to ``output/quarantine``."""
     spark = raw.sparkSession
-    tagged = ops.with_rejection_reason(raw).checkpoint()
+    tagged = checkpoint(ops.with_rejection_reason(raw))
     write_table(ops.quarantine_of_tagged(tagged), f"{output}/quarantine")
     write_table(ops.clean_of_tagged(tagged), f"{output}/clean")
     return spark.read.parquet(f"{output}/clean")
@@ -100,7 +100,7 @@ def activity_report_job(raw: DataFrame, output: str) -> DataFrame:
     returns all chart rows as ``chart, x, count, bin_lo, bin_hi, density``.
     """
     spark = raw.sparkSession
-    activity = profile.user_activity(ops.clean_ratings(raw)).checkpoint()
+    activity = checkpoint(profile.user_activity(ops.clean_ratings(raw)))
     dist = profile.activity_distribution(activity).select(
         F.lit("distribution").alias("chart"), F.col("n_ratings").alias("x"), F.col("n_users").alias("count"),
         F.lit(None).cast("double").alias("bin_lo"), F.lit(None).cast("double").alias("bin_hi"),
@@ -108,7 +108,7 @@ def activity_report_job(raw: DataFrame, output: str) -> DataFrame:
     hist = profile.activity_histogram(activity).select(
         F.col("variant").alias("chart"), F.col("bin").cast("bigint").alias("x"), "count", "bin_lo", "bin_hi",
         "density")
-    charts = dist.unionByName(hist).checkpoint()
+    charts = checkpoint(dist.unionByName(hist))
     for chart in ["distribution"] + [name for name, _, _ in profile.ACTIVITY_BANDS]:
         (charts.where(F.col("chart") == chart).orderBy("x").coalesce(1)
          .write.mode("overwrite").option("header", "true").csv(f"{output}/{chart}"))
@@ -153,7 +153,7 @@ def item_id_map(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def encoded_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    active = _active(spark, tables).checkpoint()
+    active = checkpoint(_active(spark, tables))
     maps = ids.dense_id_maps(active, ["user_id", "item_id"])
     return ids.encode_ids(active, maps["user_id"], maps["item_id"])
 
@@ -175,7 +175,7 @@ def latest_holdout(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_remainder(spark: SparkSession, tables: str) -> DataFrame:
-    active = _active(spark, tables).checkpoint()
+    active = checkpoint(_active(spark, tables))
     return ops.training_remainder(active, ops.latest_holdout(active))
 
 
@@ -188,7 +188,7 @@ def prepare_random(raw: DataFrame, seed: int = ops.DEFAULT_SEED, min_ratings: in
     ``user_id int, item_id int, rating, is_test``. One pair of maps serves both sides.
     """
     tagged = ops.with_rejection_reason(raw)
-    active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
+    active = checkpoint(ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings))
     maps = ids.dense_id_maps(active, ["user_id", "item_id"])
     user_map, item_map = maps["user_id"], maps["item_id"]
     split = ops.hash_split(active, seed).select("user_id", "item_id", "rating", "is_test")
@@ -203,7 +203,7 @@ def prepare_latest(raw: DataFrame, one_in: int = 10, min_ratings: int = 3):
     triples. Returns ``(encoded, user_map, item_map, quarantine)``.
     """
     tagged = ops.with_rejection_reason(raw)
-    active = ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings).checkpoint()
+    active = checkpoint(ops.active_user_ratings(ops.clean_of_tagged(tagged), min_ratings))
     maps = ids.dense_id_maps(active, ["user_id", "item_id"])
     user_map, item_map = maps["user_id"], maps["item_id"]
     test = ops.latest_holdout(active, one_in)
@@ -221,7 +221,7 @@ def write_prepared(encoded: DataFrame, user_map: DataFrame, item_map: DataFrame,
     that copy. Returns the train and test rows as read back from the CSV folders.
     """
     spark = encoded.sparkSession
-    encoded = encoded.checkpoint()
+    encoded = checkpoint(encoded)
     write_split_csv(encoded.where(~F.col("is_test")), f"{output}/train")
     write_split_csv(encoded.where(F.col("is_test")), f"{output}/test")
     write_table(user_map, f"{output}/user_map")

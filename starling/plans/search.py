@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import search as ops
 from starling.operators.terms import QUERY_PREFIX, STOPWORDS_FILE, query_terms, stop_words, term_file_terms
-from starling.session import work_path
+from starling.session import checkpoint, work_path
 from starling.sources.results import write_csv_rows
 from starling.sources.reviews import read_reviews_json
 from starling.sources.tables import read_table
@@ -22,7 +22,7 @@ def review_search_job(spark: SparkSession, reviews: DataFrame, term_files: DataF
     terms = term_file_terms(term_files)
     docs = ops.reviews_to_documents(reviews)
     top = ops.search(docs, stop_words(terms), query_terms(terms, query_file), k)
-    top = top.checkpoint()
+    top = checkpoint(top)
     write_csv_rows(top, output, "rank", ["doc_id", "score"])
     return top
 

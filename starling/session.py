@@ -66,3 +66,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/starling/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df):
+    """Eagerly checkpoint ``df`` into the session's checkpoint folder (set first if needed).
+
+    Cuts lineage and stores the rows reliably, so later stages and retries read
+    them instead of recomputing the plan; the plan's partitioning is kept.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
