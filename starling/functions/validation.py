@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, trimmed from both ends of rating and ts:
+# U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
+# U+202F, U+205F, U+3000.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # Optional sign, digits, optionally a point followed by digits: no exponent, NaN or infinity.
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _DIGITS = r"^[0-9]+$"
@@ -16,7 +20,7 @@ MAX_RATING = 5.0
 
 
 def strip_white_space(value: Column) -> Column:
-    return F.regexp_replace(value, _EDGE_SPACE, "")
+    return F.btrim(value, F.lit(WHITE_SPACE))
 
 
 def is_plain_decimal(value: Column) -> Column:

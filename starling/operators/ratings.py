@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.operators.sizing import spread
 from starling.session import checkpoint
 from starling.functions.hashing import split_hash
 from starling.functions.validation import rating_value, rejection_reason, ts_value
@@ -19,9 +20,13 @@ TEST_THRESHOLD = 0.9
 # ---------------------------------------------------------------- validation
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
-    """Raw rows plus ``reason`` (null for clean rows)."""
+    """Raw rows plus ``reason`` (null for clean rows).
+
+    A batch input with fewer splits than cores is spread first, so validation
+    runs on every core rather than in the one task that reads a single file.
+    """
     reason = rejection_reason(F.col("user_id"), F.col("item_id"), F.col("rating"), F.col("ts"))
-    return raw.withColumn("reason", reason)
+    return spread(raw).withColumn("reason", reason)
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
