@@ -76,7 +76,7 @@ def item_mean_mse(spark: SparkSession, tables: str) -> DataFrame:
     return ev.item_mean_mse(train, test)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------------------
 
 _STORED_CTE = f"""{_CLEAN_CTE},
 train AS (SELECT user_id, item_id, rating FROM split WHERE NOT is_test),

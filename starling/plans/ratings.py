@@ -253,7 +253,7 @@ def prepare_ratings_latest(spark: SparkSession, tables: str) -> DataFrame:
     return write_prepared(*prepare_latest(_raw(spark, tables)), work_path(spark, "prepare_ratings_latest"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------------------
 
 _CLEAN_CTE = r"""
 clean AS (

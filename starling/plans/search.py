@@ -115,7 +115,7 @@ def search_shared_documents(spark: SparkSession, tables: str) -> DataFrame:
     return ops.search(docs, stop, query, ops.DEFAULT_K)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------------------
 
 _TERMS_CTE = r"""
 terms AS (

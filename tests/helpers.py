@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL, as multisets with float tolerance."""
+"""Comparison of Spark results with DuckDB statements of the same results, as multisets with float tolerance."""
 
 from __future__ import annotations
 

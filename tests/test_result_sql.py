@@ -64,7 +64,7 @@ def con(small_tables):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_tables, con, job, sql):
+def test_job_matches_result_sql(spark, small_tables, con, job, sql):
     assert_matches_sql(job(spark, small_tables), con, sql)
 
 
