@@ -92,11 +92,13 @@ def iterative_core_filter(clean: DataFrame, min_user: int = 2, min_item: int = 2
     pairs = checkpoint(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w")))
     size = pairs.count()
     for _ in range(max_rounds):
-        users = (pairs.groupBy("user_id").agg(F.sum("w").alias("nu"))
-                 .where(F.col("nu") >= min_user).select("user_id"))
-        items = (pairs.groupBy("item_id").agg(F.sum("w").alias("ni"))
-                 .where(F.col("ni") >= min_item).select("item_id"))
-        kept = checkpoint(pairs.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi"))
+        # the under-threshold sets shrink quickly after the first round, so the
+        # anti-joins soon run against small tables that can be broadcast
+        weak_users = (pairs.groupBy("user_id").agg(F.sum("w").alias("nu"))
+                      .where(F.col("nu") < min_user).select("user_id"))
+        weak_items = (pairs.groupBy("item_id").agg(F.sum("w").alias("ni"))
+                      .where(F.col("ni") < min_item).select("item_id"))
+        kept = checkpoint(pairs.join(weak_users, "user_id", "left_anti").join(weak_items, "item_id", "left_anti"))
         kept_size = kept.count()
         pairs = kept
         if kept_size == size:
