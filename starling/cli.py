@@ -10,6 +10,8 @@
     python -m starling.cli evaluate-stored LISTS TABLES
     python -m starling.cli ingest-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
     python -m starling.cli upsert-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
+    python -m starling.cli user-activity-stream INPUT TABLE CHECKPOINT [--keep-running]
+    python -m starling.cli word-count-stream INPUT TABLE CHECKPOINT [--mode word|space] [--keep-running]
 
 Paths may be any Hadoop file system URI. The session comes from the usual
 ``spark-submit`` settings; ``spark.checkpoint.dir`` must name shared storage on a
@@ -58,6 +60,13 @@ def _parser() -> argparse.ArgumentParser:
         for arg in ("input", "table", "quarantine", "checkpoint"):
             st.add_argument(arg)
         st.add_argument("--keep-running", action="store_true")
+    for name in ("user-activity-stream", "word-count-stream"):
+        cs = sub.add_parser(name)
+        for arg in ("input", "table", "checkpoint"):
+            cs.add_argument(arg)
+        if name == "word-count-stream":
+            cs.add_argument("--mode", choices=["space", "word"], default="word")
+        cs.add_argument("--keep-running", action="store_true")
     return p
 
 
@@ -65,6 +74,7 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"starling-{args.command}")
     from starling.plans import evaluation, ratings, recommend, search, text
+    from starling.streaming import counts as count_streams
     from starling.streaming import ratings as streams
 
     c = args.command
@@ -90,6 +100,15 @@ def main(argv: list[str] | None = None) -> None:
                     available_now=not args.keep_running)
         if args.keep_running:
             query.awaitTermination()
+    elif c in ("user-activity-stream", "word-count-stream"):
+        if c == "user-activity-stream":
+            query = count_streams.count_user_activity(spark, args.input, args.table, args.checkpoint,
+                                                      available_now=not args.keep_running)
+        else:
+            query = count_streams.count_words(spark, args.input, args.table, args.checkpoint, args.mode,
+                                              available_now=not args.keep_running)
+        if args.keep_running:
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -52,3 +52,13 @@ def test_prepare_ratings_writes_splits_and_maps(spark, scratch):
     train = spark.read.option("header", "true").csv(f"{scratch}/prepared/train")
     test = spark.read.option("header", "true").csv(f"{scratch}/prepared/test")
     assert train.columns == ["user_id", "item_id", "rating"] and train.count() + test.count() == 48
+
+
+def test_word_count_stream_entry_point(spark, scratch):
+    _write(f"{scratch}/in/a.txt", ["x y", "x"])
+    cli.main(["word-count-stream", f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"])
+    _write(f"{scratch}/in/b.txt", ["y, z"])
+    cli.main(["word-count-stream", f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"])
+    from starling.streaming.counts import current_word_counts
+    got = {r.word: r["count"] for r in current_word_counts(spark, f"{scratch}/table").collect()}
+    assert got == {"x": 2, "y": 2, "z": 1}
