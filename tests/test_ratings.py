@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from starling.operators import ids
 from starling.operators import ratings as ops
 
@@ -160,7 +158,6 @@ def test_no_python_udf_in_preparation_plans(spark):
     for df in (active, ops.latest_holdout(active), ops.hash_split(active)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_random_split_methods(spark):
