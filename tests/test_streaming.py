@@ -90,3 +90,18 @@ def test_word_count_stream_matches_batch(spark, scratch):
     counts.count_words(spark, incoming, f"{scratch}/table", f"{scratch}/cp", max_files=1)
     batch = word_counts(spark.createDataFrame(lines, "path string, line_no long, line string"), "word")
     assert _rows(counts.current_word_counts(spark, f"{scratch}/table")) == _rows(batch)
+
+
+def test_late_file_with_old_modification_time_is_read(spark, scratch):
+    incoming = f"{scratch}/in"
+    args = (f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/cp")
+    _arrive(incoming, ["ratings-20000105.csv"])
+    ratings.ingest_ratings(spark, incoming, *args)
+    _arrive(incoming, ["ratings-20000101.csv"])
+    # the late file keeps a modification time a month older than the first one
+    late = f"{incoming}/ratings-20000101.csv"
+    first = os.path.getmtime(f"{incoming}/ratings-20000105.csv")
+    os.utime(late, (first - 30 * 86400, first - 30 * 86400))
+    ratings.ingest_ratings(spark, incoming, *args)
+    files = {r.src_file for r in ratings.ingested_ratings(spark, f"{scratch}/table").collect()}
+    assert files == {"ratings-20000105.csv", "ratings-20000101.csv"}
