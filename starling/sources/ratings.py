@@ -19,10 +19,12 @@ SPLIT_SCHEMA = T.StructType([
 ])
 
 # Keep every byte of a field. Reading: no trimming, an empty unquoted field is null
-# and a quoted empty field ("") is the empty string. Writing: no trimming, null as
-# an empty unquoted field and the empty string quoted, so the two stay apart.
+# and a quoted empty field ("") is the empty string; a line with missing fields
+# reads them as null (validation then sets the row aside) rather than failing the
+# job, and extra fields are dropped. Writing: no trimming, null as an empty
+# unquoted field and the empty string quoted, so the two stay apart.
 CSV_READ_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                  "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
+                  "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"}
 CSV_WRITE_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                    "nullValue": "", "emptyValue": '""'}
 

@@ -68,3 +68,13 @@ def test_scores_csv_written_in_rank_order(spark, scratch):
     write_csv_rows(df, f"{scratch}/scores", "rank", ["doc_id", "score"])
     part = next(p for p in os.listdir(f"{scratch}/scores") if p.startswith("part-"))
     assert open(f"{scratch}/scores/{part}").read().splitlines() == ["d1,0.75", "d2,0.5", "d3,0.0"]
+
+
+def test_malformed_export_lines_are_rows_not_failures(spark, scratch):
+    from starling.operators.ratings import clean_ratings, quarantined_ratings
+    os.makedirs(f"{scratch}/exports")
+    with open(f"{scratch}/exports/ratings-20000101.csv", "w") as f:
+        f.write("u1,i1,4.0,100\nu2,i2\nu3,i3,5.0,200,extra\n\n")
+    raw = rsrc.read_raw_ratings_csv(spark, f"{scratch}/exports")
+    assert sorted((r.user_id, r.rating) for r in clean_ratings(raw).collect()) == [("u1", 4.0), ("u3", 5.0)]
+    assert [(r.user_id, r.reason) for r in quarantined_ratings(raw).collect()] == [("u2", "bad_rating")]
