@@ -163,7 +163,7 @@ SELECT doc_id, sum(CASE WHEN term IN (SELECT term FROM q) THEN weight ELSE 0 END
 FROM u GROUP BY doc_id"""
 
 _TIE_ORDER = """CASE WHEN score > 0 THEN floor(log10(score)) ELSE -400 END DESC,
-       CASE WHEN score > 0 THEN round(score / pow(10, floor(log10(score))), 11) ELSE 0 END DESC,
+       CASE WHEN score > 0 THEN round(score / pow(10, floor(log10(score))), 12) ELSE 0 END DESC,
        doc_id"""
 
 # Top 20 of the first query's cosine scores, ties by doc_id.
