@@ -209,6 +209,17 @@ def training_windows(docs: DataFrame, per_language: int = 400, per_document: int
     return [b for _, b in rows], [lang for lang, _ in rows]
 
 
+def trained_network(docs: DataFrame) -> Network | None:
+    """A network fitted to the labelled rows of ``docs``; None where there are none."""
+    windows, labels = training_windows(docs)
+    return train(windows, labels) if windows else None
+
+
+def _predictions(net: Network | None, texts: pa.Array) -> tuple[list[str], list[float]]:
+    found = [x for _, run in slices(texts) for x in (classify(net, run) if net else [(UNKNOWN, 0.0)] * len(run))]
+    return [x for x, _ in found], [x for _, x in found]
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every document, judged by its whole text.
 
@@ -216,17 +227,33 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     the text alone. Texts that are null or have no letter, and all texts where no row is
     labelled, get ``und`` with score 0. Other columns are ignored.
     """
-    windows, labels = training_windows(docs)
-    net = docs.sparkSession.sparkContext.broadcast(train(windows, labels) if windows else None)
+    net = docs.sparkSession.sparkContext.broadcast(trained_network(docs))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch.column(2)):
-                found = list(classify(net.value, texts)) if net.value else [(UNKNOWN, 0.0)] * len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)),
-                     pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    names=["doc_id", "held_out", "lang_pred", "score"])
+            names, scores = _predictions(net.value, batch.column(2))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                names=["doc_id", "held_out", "lang_pred", "score"])
 
     return (docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), "text")
             .mapInArrow(predict, RESULT))
+
+
+def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is clearly in a learned language.
+
+    A document goes when it has no letters or no language reaches ``least_score``. Where
+    no row is labelled there is nothing to judge by, and all documents stay.
+    """
+    fitted = trained_network(docs)
+    if fitted is None:
+        return docs
+    net = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, scores = _predictions(net.value, batch.column("text"))
+            yield batch.filter(pa.array([x >= least_score for x in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

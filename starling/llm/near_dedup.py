@@ -32,44 +32,52 @@ SKETCH = "doc_id long, n_shingles long, set_id binary, signature binary"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str], words: int = WORDS) -> Iterator[np.ndarray]:
-    """Sorted distinct 64-bit hashes of each text's shingles.
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    """64-bit hashes of all words of all texts, in order, and the number of words of each text.
 
-    A-Z count as a-z and words are split at ASCII white space. A text with fewer words
-    has its whole sequence as one shingle; one without words has none.
+    A-Z count as a-z and words are split at ASCII white space.
     """
-    split = [t.encode().lower().split() for t in texts]
-    counts = np.array([len(w) for w in split])
-    flat = [w for part in split for w in part]
+    split = [t.lower().split() for t in texts]
     codes: dict[bytes, int] = {}
-    of = np.fromiter((codes.setdefault(w, len(codes)) for w in flat), np.int64, len(flat))
+    of = np.array([codes.setdefault(w, len(codes)) for words in split for w in words], np.int64)
     distinct = list(codes)
-    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    lengths = np.array([len(w) for w in distinct], np.int64)
     text = np.frombuffer(b"".join(distinct), np.uint8).astype(np.uint64) + np.uint64(1)
     hashes = np.zeros(len(distinct), np.uint64)
     starts, alive, step = np.cumsum(lengths) - lengths, np.arange(len(distinct)), 0
-    while len(alive):  # all words together, one byte a step
+    while len(alive):  # all distinct words together, one byte a step
         hashes[alive] = (hashes[alive] ^ text[starts[alive] + step]) * _BASE
         hashes[alive] ^= hashes[alive] >> np.uint64(29)
         step += 1
         alive = alive[lengths[alive] > step]
-    word = _mixed(hashes)[of] if len(flat) else np.zeros(0, np.uint64)
+    return mixed(hashes)[of], [len(words) for words in split]
+
+
+def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` neighbouring word hashes."""
+    total = np.full(max(0, len(words) - width + 1), width, np.uint64)
+    for k in range(width):
+        total = (total ^ words[k:k + len(total)]) * _BASE
+        total ^= total >> np.uint64(32)
+    return mixed(total)
+
+
+def shingle_sets(texts: list[str], words: int = WORDS) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles of ``words`` words.
+
+    A text with fewer words has its whole sequence as one shingle; one without words has none.
+    """
+    hashes, counts = word_hashes([t.encode() for t in texts])
     at = 0
-    for n in counts.tolist():
-        own = word[at:at + n]
+    for n in counts:
+        yield np.unique(sequence_hashes(hashes[at:at + n], min(words, n))) if n else np.zeros(0, np.uint64)
         at += n
-        width = min(words, n)
-        total = np.full(max(0, n - width + 1) if n else 0, width, np.uint64)
-        for k in range(width):
-            total = (total ^ own[k:k + len(total)]) * _BASE
-            total ^= total >> np.uint64(32)
-        yield np.unique(_mixed(total))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -87,7 +95,7 @@ def sketches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 sets = list(shingle_sets(texts))
-                ids = [np.array([len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(_mixed(s))], np.uint64).tobytes()
+                ids = [np.array([len(s), s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(s))], np.uint64).tobytes()
                        for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.llm import archives, encoding, exact_dedup, language, main_text, packing, quality
+from starling.llm import (
+    archives, encoding, exact_dedup, language, language_model, main_text, near_dedup, packing, quality, substring_dedup)
 
 END_ID = 1
 
@@ -21,6 +22,11 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings that an earlier one has too."""
+    return substring_dedup.remove_repeats(_read(spark, folder, "documents"))
+
+
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then read every record back through the capture index."""
     return archives.archive_pages(_read(spark, folder, "pages"))
@@ -36,6 +42,11 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_pages(_read(spark, folder, "pages"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each that stays."""
+    return near_dedup.near_duplicates(_read(spark, folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     return packing.pack_documents(_read(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), END_ID)
@@ -51,6 +62,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdicts(_read(spark, folder, "documents")).drop("distance")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual every document's wording is in the corpus."""
+    return language_model.score_documents(_read(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encoding.encode_documents(_read(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))

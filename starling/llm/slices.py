@@ -23,33 +23,43 @@ from starling.llm.storage import stored
 from starling.session import work_path
 
 SLICE_BYTES = 16 << 20
-SLICES = "slice long, ids array<long>, lengths array<int>, texts binary, bytes long"
+SLICES = "slice long, ids array<long>, lengths array<int>, texts binary, bytes long, rest binary"
 MESSAGES = "slice long, bucket long, content binary"
 
 
-def sliced(docs: DataFrame) -> DataFrame:
-    """``docs`` packed into slices of about ``SLICE_BYTES`` of UTF-8; null texts count as empty."""
+def sliced(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """``docs`` packed into slices of about ``SLICE_BYTES`` of UTF-8; null texts count as empty.
+
+    The columns that ``carried`` names go along and come back from ``carried_columns``.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
         texts: list[bytes] = []
+        rest: list[pa.RecordBatch] = []
 
         def row() -> pa.RecordBatch:
-            nonlocal ids, texts, number
+            nonlocal ids, texts, rest, number
             joined = b"".join(texts)
-            out = pa.RecordBatch.from_arrays(
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rest[0].schema) as out:
+                for part in rest:
+                    out.write_batch(part)
+            made = pa.RecordBatch.from_arrays(
                 [pa.array([number], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-                 pa.array([zstandard.ZstdCompressor(level=3).compress(joined)], pa.binary()), pa.array([len(joined)], pa.int64())],
+                 pa.array([zstandard.ZstdCompressor(level=3).compress(joined)], pa.binary()), pa.array([len(joined)], pa.int64()),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                 names=[c.split()[0] for c in SLICES.split(", ")])
-            ids, texts, number = [], [], number + 1
-            return out
+            ids, texts, rest, number = [], [], [], number + 1
+            return made
 
         size = 0
         for batch in batches:
             for first, run in text_runs(batch.column(1), SLICE_BYTES // 8):
                 ids += batch.column(0).slice(first, len(run)).to_pylist()
                 texts += [t.encode() for t in run]
+                rest.append(batch.select(range(2, batch.num_columns)).slice(first, len(run)))
                 size += sum(map(len, texts[-len(run):]))
                 if size >= SLICE_BYTES:
                     yield row()
@@ -58,7 +68,7 @@ def sliced(docs: DataFrame) -> DataFrame:
             yield row()
 
     # named by the task's partition; stored, so that a slice keeps its name from here on
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SLICES), "slices")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text", *(carried or [])).mapInArrow(pack, SLICES), "slices")
 
 
 def unpack(row: dict) -> tuple[list[int | None], np.ndarray, bytes]:
@@ -66,6 +76,11 @@ def unpack(row: dict) -> tuple[list[int | None], np.ndarray, bytes]:
     return row["ids"], np.array(row["lengths"], np.int64), zstandard.ZstdDecompressor().decompress(row["texts"], max(1, row["bytes"]))
 
 
+def carried_columns(row: dict) -> list[pa.ChunkedArray]:
+    """The columns that a slice carries besides ids and texts."""
+    return pa.ipc.open_stream(row["rest"]).read_all().columns
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):

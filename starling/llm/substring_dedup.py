@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starling.llm.slices import answers_to, exchange, messages, rows_of, sliced, split_by_bucket, unpack, MESSAGES
+from starling.llm.slices import (
+    MESSAGES, answers_to, carried_columns, exchange, messages, rows_of, sliced, split_by_bucket, unpack)
 
 LENGTH = 50
 SEED = 20  # bytes of a minimiser
@@ -195,17 +197,17 @@ def _pieces(row: dict, buckets: int, shared: dict[int, bytes]) -> Iterator[tuple
         yield bucket, first[run], last[run], doc[run], owner, joined
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """What is left of each document without bytes that an earlier document has too.
 
     A byte goes when a string of ``LENGTH`` bytes that covers it also starts in a document
     with a smaller ``doc_id``; all strings are judged on the input. Returns ``doc_id, n_bytes,
-    n_removed, n_spans, kept_sha256``, and ``kept_text`` on request (what is left of characters
-    that were cut through is dropped). Null texts are empty, rows with a null ``doc_id`` come
+    n_removed, n_spans, kept_sha256``. If ``carried`` names columns of ``docs``, they follow with
+    ``kept_text``, in which characters that were cut through are dropped. Null texts are empty, rows with a null ``doc_id`` come
     after all others, rows with the same ``doc_id`` count as one document, other columns
     are ignored.
     """
-    table = sliced(docs)
+    table = sliced(docs, carried)
     total = table.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
 
@@ -233,7 +235,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
             yield messages(out)
 
     owners = exchange(table.mapInArrow(ask_owners, MESSAGES), _first_owner_runs, "first-owners")
-    schema = RESULT + (", kept_text string" if with_text else "")
+    schema = T.StructType.fromDDL(RESULT)
+    if carried:
+        schema = T.StructType([*schema, T.StructField("kept_text", T.StringType()), *docs.select(*carried).schema])
+
+    names = schema.names
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -256,10 +262,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
                 kept = np.frombuffer(joined, np.uint8, size, at)[~own].tobytes() if size else b""
                 spans = int(np.count_nonzero(own[1:] & ~own[:-1])) + int(size > 0 and own[0])
                 out.append((doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(),
-                            *([kept.decode(errors="ignore")] if with_text else [])))
+                            *([kept.decode(errors="ignore")] if carried else [])))
                 at += size
             kinds = [pa.int64()] * 4 + [pa.string()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                             names=[c.split()[0] for c in schema.split(", ")])
+            columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)]
+            columns += [c.combine_chunks() for c in carried_columns(row)] if carried else []
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return table.mapInArrow(remove, schema)
