@@ -2,7 +2,7 @@
 
 A pass over all texts finds the frequent words; their token ids are compiled into a
 shared-suffix transducer that every task maps into memory. Words outside it are merged
-by the tokenizer itself, so the ids equal those of encoding each text at once.
+one by one by the vocabulary's rules, so the ids equal those of encoding each text at once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starling.llm.lexicon import Lexicon, compile_lexicon
+from starling.llm.merging import PLAIN, WORD_PATTERN, Merger
 
 # Separators that Python's split() takes for white space and tokenizers do not.
 ODD_SEPARATOR = re.compile("[\x1c-\x1f]")
@@ -59,33 +60,39 @@ def frequent_words(docs: DataFrame, max_words: int = 50_000, share: float = 1e-5
 class WordEncoder:
     """Encodes and decodes texts word by word; words never merge across white space."""
 
-    def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon):
-        self.tokenizer, self.lexicon = tokenizer, lexicon
+    def __init__(self, tokenizer_json: str, lexicon: Lexicon):
+        self.tokenizer, self.lexicon = load_tokenizer(tokenizer_json), lexicon
+        self.merger, tokenizer = Merger(tokenizer_json), self.tokenizer
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.strings = {i: t.encode() for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        strings = sorted((i, t) for t, i in tokenizer.get_vocab(with_added_tokens=True).items())
+        self.coded = {i: i.to_bytes(4, "little") for i, _ in strings}
+        self.strings = {i: t.encode() + b" " for i, t in strings}
         self.listed: dict[int, tuple[bytes, bytes]] = {}
         self.merged: dict[str, tuple[bytes, bytes]] = {}
 
-    def _entry(self, ids) -> tuple[bytes, bytes]:
-        """Ids as little-endian bytes and the decoded form, both with what joins them to the next."""
-        return (b"".join(int(i).to_bytes(4, "little") for i in ids),
-                b"".join(self.strings[int(i)] + b" " for i in ids))
+    def _entry(self, ids: list[int]) -> tuple[bytes, bytes]:
+        """Ids as little-endian bytes, and the decoded form with the space that joins it to the next."""
+        return b"".join([self.coded[i] for i in ids]), b"".join([self.strings[i] for i in ids])
 
     def entries(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        found, unseen = {}, []
+        found, parts = {}, {}
+        if len(self.merged) > REMEMBERED_WORDS:
+            self.merged = {}
         for word, rank in zip(words, self.lexicon.ranks([w.encode() for w in words]).tolist()):
             if rank >= 0:
                 if rank not in self.listed:
-                    self.listed[rank] = self._entry(self.lexicon.output(rank))
+                    self.listed[rank] = self._entry(self.lexicon.output(rank).tolist())
                 found[word] = self.listed[rank]
             elif word in self.merged:
                 found[word] = self.merged[word]
+            elif PLAIN.fullmatch(word):
+                parts[word] = WORD_PATTERN.findall(word.lower())
             else:
-                unseen.append(word)
-        if len(self.merged) + len(unseen) > REMEMBERED_WORDS:
-            self.merged = {}
-        for word, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            found[word] = self.merged[word] = self._entry(encoding.ids)
+                found[word] = self.merged[word] = self._entry(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.merger.remember({part for cut in parts.values() for part in cut})
+        known = self.merger.known
+        for word, cut in parts.items():
+            found[word] = self.merged[word] = self._entry([i for part in cut for i in known[part]])
         return found
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
@@ -130,7 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, max_words: int = 50_0
         compile_lexicon({w.encode(): e.ids for w, e in zip(words, encoded)}))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(load_tokenizer(tokenizer_json), Lexicon(lexicon.value))
+        encoder = WordEncoder(tokenizer_json, Lexicon(lexicon.value))
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 done = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())

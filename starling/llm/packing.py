@@ -8,27 +8,28 @@ packs the documents it reads, so nothing is shuffled.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.encoding import REMEMBERED_WORDS, load_tokenizer, slices
+from starling.llm.encoding import load_tokenizer, slices
+from starling.llm.merging import PLAIN, byte_symbols
 
 RESULT = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, loss_tokens long")
-# A space with white space on neither side: no token of a byte-level pattern spans it.
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN_GAP = re.compile(r"\s | \s|^ | $")
+# How byte-level vocabularies cut a text before merging.
+BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-@dataclass
+@dataclass(eq=False)
 class Piece:
     """Part of one document: its ids from ``start``, and how many of them bear loss."""
 
@@ -46,7 +47,7 @@ class Piece:
                 Piece(self.doc_id, self.start + n, self.ids[n:], self.doc_tokens))
 
 
-@dataclass
+@dataclass(eq=False)
 class Sequence:
     pieces: list[Piece] = field(default_factory=list)
     tokens: int = 0
@@ -145,28 +146,26 @@ class Packer:
 
 
 class TextEncoder:
-    """Token ids of whole texts by a byte-level tokenizer, one word after another."""
+    """Token ids of whole texts by a byte-level tokenizer without end-of-word tokens.
+
+    Plain texts are merged by the vocabulary's ranks, which gives the tokenizer's own ids
+    several times faster; texts with other characters or special tokens go through the tokenizer.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = load_tokenizer(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
+        byte = {c: b for b, c in enumerate(byte_symbols())}
+        ranks = {bytes(byte[c] for c in token): i for token, i in json.loads(tokenizer_json)["model"]["vocab"].items()
+                 if all(c in byte for c in token)}
+        self.ranked = tiktoken.Encoding("corpus", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = []
         for text in texts:
-            if any(s in text for s in self.special):
-                split.append([text])
-                continue
-            first, *rest = WORD_GAP.split(text) if UNEVEN_GAP.search(text) else text.split(" ")
-            split.append([first, *[" " + w for w in rest]])
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        unseen = list({w for words in split for w in words if w not in self.words})
-        for word, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join([self.words[w] for w in words]), "<u4")
+            if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+                yield self.ranked.encode_to_numpy(text)
+            else:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, tokens: int = 2048,
