@@ -22,7 +22,7 @@ from starling.llm.encoding import slices as text_runs
 from starling.llm.storage import stored
 from starling.session import work_path
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 SLICES = "slice long, ids array<long>, lengths array<int>, texts binary, bytes long, rest binary"
 MESSAGES = "slice long, bucket long, content binary"
 

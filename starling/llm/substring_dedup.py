@@ -24,41 +24,62 @@ from starling.llm.slices import (
 
 LENGTH = 50
 SEED = 20  # bytes of a minimiser
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 SEPARATOR = 0xFF  # never part of UTF-8
 NOBODY = np.iinfo(np.int64).max
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` sorted by at least ``depth`` bytes from each, by prefix doubling."""
-    padded = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
-    key = np.zeros(len(text), np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | padded[k:len(text) + k]
-    known = 8
+    """Positions of ``text`` sorted by at least ``depth`` bytes from each, by prefix doubling.
+
+    Each round sorts numbers that hold the ranks of two halves and, where it fits in, the
+    position itself, which is much faster than sorting positions by them.
+    """
+    n = len(text)
+    bits = np.uint64(max(n.bit_length(), 8))
+    position = np.arange(n, dtype=np.uint64)
+    mask, rank, known = np.uint64((1 << int(bits)) - 1), text.astype(np.uint64), 1
     while True:
-        order = np.argsort(key)
-        if known >= depth:
-            return order
-        ordered = key[order]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.r_[1, ordered[1:] != ordered[:-1]]).astype(np.uint64)
-        key = rank << np.uint64(32)
+        key = rank << bits
         key[:-known] |= rank[known:]
+        if 3 * bits <= 64:
+            ordered = np.sort(key << bits | position)
+            order = (ordered & mask).astype(np.int64)
+            ordered >>= bits
+        else:
+            order = np.argsort(key)
+            ordered = key[order]
         known *= 2
+        if known >= depth:
+            return order
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]], dtype=np.uint64)
 
 
-def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_prefixes(text: np.ndarray, length: int, known: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """``(order, group)``: sorted positions, and a number that equal ``length``-byte strings share.
 
     Holds for strings without a separator. Intervals of the transform are extended to
     the left by one byte a level; an interval that ends at a new place shows that the two
     suffixes there have a common prefix shorter than the level, and only such intervals
     are extended further. What no level reaches has ``length`` bytes in common or more.
+    The first ``known`` levels (8 at most) are read off the suffixes' first bytes.
     """
-    n = len(text)
+    n, known = len(text), min(known, length)
     order = suffix_order(text, length)
+    padded = np.r_[text, np.zeros(known, np.uint8)]
+    prefix = np.zeros(n, np.uint64)
+    for k in range(known):
+        prefix = prefix << np.uint64(8) | padded[order + k]
+    ends, fresh = np.ones(n + 1, bool), np.zeros(n + 1, bool)
+    ends[1:n] = prefix[1:] != prefix[:-1]
+    prefix = prefix >> np.uint64(8)
+    fresh[1:n] = ends[1:n] & (prefix[1:] == prefix[:-1])
+    bounds = np.flatnonzero(ends)
+    at = np.flatnonzero(fresh[bounds])
+    low, high = bounds[at - 1], bounds[at]
+
     last = text[order - 1]  # the transform: the byte before each suffix
     rows = np.argsort(last, kind="stable")
     before = np.empty(n, np.int64)  # row of the suffix that starts one byte earlier
@@ -67,37 +88,29 @@ def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     same = last[rows[1:]] == last[rows[:-1]]
     following[rows[:-1][same]] = rows[1:][same]
     places = last[rows].astype(np.int64) * (n + 1) + rows
-    ends = np.zeros(n + 1, bool)
-    ends[0] = ends[n] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(length):
+    for _ in range(length - known):
         sizes = high - low
         inside = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
         of = np.repeat(np.arange(len(low)), sizes)
         # the last row of each byte in its interval ends that byte's extension
-        final = following[inside] >= high[of]
-        if len(low) > 1 or low[0] > 0 or high[0] < n:
-            final &= last[inside] != SEPARATOR
+        final = (following[inside] >= high[of]) & (last[inside] != SEPARATOR)
         inside, of = inside[final], of[final]
-        end = before[inside] + 1
-        new = ~ends[end] | (end == n) & (len(low) == 1)
-        inside, of, end = inside[new], of[new], end[new]
-        ends[end] = True
+        new = ~ends[before[inside] + 1]
+        inside, of = inside[new], of[new]
+        high = before[inside] + 1
+        ends[high] = True
         low = np.searchsorted(places, last[inside].astype(np.int64) * (n + 1) + low[of])
-        high = end
-        if not len(low):
-            break
     return order, np.cumsum(ends[:n])
 
 
-def first_owners(pieces: list[bytes], owners: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
+def first_owners(pieces: list[bytes], owners: np.ndarray, length: int = LENGTH, known: int = 8) -> list[np.ndarray]:
     """For each piece, the smallest owner of every ``length``-byte string that starts in it."""
     text = np.frombuffer(bytes([SEPARATOR]).join([*pieces, b""]), np.uint8)
     sizes = np.array([len(p) + 1 for p in pieces])
     starts = np.cumsum(sizes) - sizes
     owner = np.repeat(owners, sizes)
     whole = np.arange(len(text)) <= np.repeat(starts + sizes - 1 - length, sizes)
-    order, group = equal_prefixes(text, length)
+    order, group = equal_prefixes(text, length, known)
     owner[~whole] = NOBODY
     least = np.minimum.reduceat(owner[order], np.flatnonzero(np.r_[True, group[1:] != group[:-1]]))
     first = np.empty(len(text), np.int64)
