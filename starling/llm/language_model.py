@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.near_dedup import sequence_hashes, word_hashes
-from starling.llm.slices import MESSAGES, answers_to, exchange, messages, rows_of, sliced, split_by_bucket, unpack
+from starling.llm.slices import (
+    MESSAGES, answers_to, exchange, from_planes, messages, planes, rows_of, sliced, split_by_bucket, unpack)
 
 BACKOFF = 0.4
 BUCKET_BYTES = 8 << 20
@@ -46,12 +47,12 @@ def _exploded(row: dict, order: int) -> tuple[list[int], list[np.ndarray], np.nd
 def _total_counts(contents: list[bytes]) -> list[bytes]:
     """The count over all slices of every n-gram that the slices ask for."""
     sizes = [len(c) // 12 for c in contents]
-    hashes = np.concatenate([np.frombuffer(c, "<u8", n) for c, n in zip(contents, sizes)])
-    counts = np.concatenate([np.frombuffer(c, "<u4", n, 8 * n) for c, n in zip(contents, sizes)])
+    hashes = np.concatenate([from_planes(c, "<u8", n) for c, n in zip(contents, sizes)])
+    counts = np.concatenate([from_planes(c, "<u4", n, 8 * n) for c, n in zip(contents, sizes)])
     _, inverse = np.unique(hashes, return_inverse=True)
     total = np.bincount(inverse, weights=counts)[inverse].astype("<f4")
     ends = np.cumsum(sizes)
-    return [total[e - n:e].tobytes() for e, n in zip(ends, sizes)]
+    return [planes(total[e - n:e]) for e, n in zip(ends, sizes)]
 
 
 def document_scores(totals: list[np.ndarray], own: list[np.ndarray], n_corpus: float) -> float:
@@ -88,7 +89,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             _, _, distinct, times = _exploded(row, order)
-            yield messages([(row["slice"], bucket, distinct[at].astype("<u8").tobytes() + times[at].astype("<u4").tobytes())
+            yield messages([(row["slice"], bucket, planes(distinct[at].astype("<u8")) + planes(times[at].astype("<u4")))
                             for bucket, at in split_by_bucket((distinct % np.uint64(buckets)).astype(np.int64))])
 
     path = exchange(table.mapInArrow(ask, MESSAGES), _total_counts, "ngram-counts")
@@ -99,7 +100,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
             answers = answers_to(path, row["slice"])
             total = np.zeros(len(distinct))
             for bucket, at in split_by_bucket((distinct % np.uint64(buckets)).astype(np.int64)):
-                total[at] = np.frombuffer(answers[bucket], "<f4")
+                total[at] = from_planes(answers[bucket], "<f4", len(at))
             out, at = [], 0
             for doc_id, n in zip(row["ids"], counts):
                 totals, own = [], []

@@ -93,6 +93,17 @@ def messages(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
                                       names=["slice", "bucket", "content"])
 
 
+def planes(values: np.ndarray) -> bytes:
+    """``values`` byte by byte of significance, which compresses well for sorted or small numbers."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def from_planes(content: bytes, kind: str, count: int, at: int = 0) -> np.ndarray:
+    """``count`` values that ``planes`` wrote at ``at``."""
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8, width * count, at).reshape(width, count).T).view(kind).ravel()
+
+
 def split_by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """``(bucket, positions)`` of every bucket that occurs, positions ascending."""
     order = np.argsort(bucket, kind="stable")
