@@ -99,7 +99,10 @@ def batch_search_all_queries(spark: SparkSession, tables: str) -> DataFrame:
     terms = _terms(spark, tables)
     queries = (terms.where(F.col("file").startswith(QUERY_PREFIX))
                .select(F.col("file").alias("query_file"), "term"))
-    return ops.batch_search(tf_idf_normalized(spark, tables), queries, ops.DEFAULT_K)
+    # the search reads the index twice; stored, it is built once
+    index = work_path(spark, "review_index")
+    tf_idf_normalized(spark, tables).write.parquet(index)
+    return ops.batch_search(spark.read.parquet(index), queries, ops.DEFAULT_K)
 
 
 # Stop words and query of the shared-documents search.

@@ -1,6 +1,9 @@
 """Physical-plan properties: pruned and pushed-down scans, no Python evaluation, partial aggregates."""
 
+import re
+
 from starling.operators import search as ops
+from starling.sources.tables import read_table
 from starling.plans import ratings, search
 
 
@@ -9,7 +12,10 @@ def _plan(df):
 
 
 def test_search_reads_only_needed_columns_and_stays_in_the_jvm(spark, small_tables):
-    plan = _plan(search.search_shared_documents(spark, small_tables))
+    # the scores, which the search stores before it ranks them
+    docs = read_table(spark, small_tables, "documents").select("doc_id", "text")
+    words = spark.createDataFrame([("the",)], "term string")
+    plan = _plan(ops.fused_scores(ops.build_index(docs, words)[0], words))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "TakeOrderedAndProject" in plan
@@ -27,14 +33,15 @@ def test_activity_counts_aggregate_partially(spark, small_tables):
 
 def test_quarantine_filter_reads_only_the_raw_columns(spark, small_tables):
     plan = _plan(ratings.ratings_quarantine(spark, small_tables))
-    assert "FileScan parquet" in plan
+    schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schema and all(x == "user_id:string,item_id:string,rating:string,ts:string,src_file:string" for x in schema)
 
 
 def test_fused_search_has_one_document_aggregate(spark):
     docs = spark.createDataFrame([("1", "a b"), ("2", "b c")], "doc_id string, text string")
     stop = spark.createDataFrame([("z",)], "term string")
     query = spark.createDataFrame([("b",)], "term string")
-    plan = _plan(ops.search(docs, stop, query))
+    plan = _plan(ops.fused_scores(ops.build_index(docs, stop)[0], query))
     # norm and dot product come from one aggregate: no per-document window
-    assert "windowspecdefinition(doc_id" not in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "windowspecdefinition(doc_id" not in plan and "sum((weight" in plan
+    assert "TakeOrderedAndProject" in _plan(ops.search(docs, stop, query))
