@@ -98,10 +98,9 @@ def test_late_file_with_old_modification_time_is_read(spark, scratch):
     _arrive(incoming, ["ratings-20000105.csv"])
     ratings.ingest_ratings(spark, incoming, *args)
     _arrive(incoming, ["ratings-20000101.csv"])
-    # the late file keeps a modification time a month older than the first one
+    # an archive tool has left the late file without a modification time
     late = f"{incoming}/ratings-20000101.csv"
-    first = os.path.getmtime(f"{incoming}/ratings-20000105.csv")
-    os.utime(late, (first - 30 * 86400, first - 30 * 86400))
+    os.utime(late, (0, 0))
     ratings.ingest_ratings(spark, incoming, *args)
     files = {r.src_file for r in ratings.ingested_ratings(spark, f"{scratch}/table").collect()}
     assert files == {"ratings-20000105.csv", "ratings-20000101.csv"}
