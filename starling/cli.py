@@ -52,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     al.add_argument("prepared")
     al.add_argument("model")
     al.add_argument("--seed", type=int, default=42)
+    sw = sub.add_parser("als-sweep")
+    sw.add_argument("prepared")
+    sl = sub.add_parser("als-stored-lists")
+    for name in ("prepared", "model", "lists"):
+        sl.add_argument(name)
     ev = sub.add_parser("evaluate-stored")
     ev.add_argument("lists")
     ev.add_argument("tables")
@@ -92,6 +97,10 @@ def main(argv: list[str] | None = None) -> None:
         ratings.prepare_ratings_files(spark, args.input, args.output, args.seed, args.split)
     elif c == "als-conversion":
         recommend.conversion_files(spark, args.prepared, args.model, args.seed).show()
+    elif c == "als-sweep":
+        recommend.sweep_job(spark, args.prepared).show()
+    elif c == "als-stored-lists":
+        recommend.stored_lists_conversion_job(spark, args.prepared, args.model, args.lists).show()
     elif c == "evaluate-stored":
         evaluation.stored_recs_conversion_files(spark, args.lists, args.tables).show()
     elif c in ("ingest-stream", "upsert-stream"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.sizing import spread
+from starling.operators.sizing import splittable, spread
 from starling.session import checkpoint
 from starling.functions.hashing import split_hash
 from starling.functions.validation import rating_value, rejection_reason, ts_value
@@ -66,7 +66,7 @@ def active_user_ratings(clean: DataFrame, min_ratings: int = 3) -> DataFrame:
     """All rows of users with at least ``min_ratings`` rows (rows, not products, count)."""
     keep = (clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_ratings).select("user_id"))
-    return clean.join(keep, "user_id", "left_semi").select(*RATING_COLUMNS)
+    return clean.join(splittable(keep), "user_id", "left_semi").select(*RATING_COLUMNS)
 
 
 def active_users_and_items(clean: DataFrame, min_user: int = 2, min_item: int = 2) -> DataFrame:
@@ -75,37 +75,35 @@ def active_users_and_items(clean: DataFrame, min_user: int = 2, min_item: int =
              .where(F.col("n") >= min_user).select("user_id"))
     items = (clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") >= min_item).select("item_id"))
-    return (clean.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi")
+    return (clean.join(splittable(users), "user_id", "left_semi").join(splittable(items), "item_id", "left_semi")
             .select(*RATING_COLUMNS))
 
 
-def iterative_core_filter(clean: DataFrame, min_user: int = 2, min_item: int = 2,
-                          max_rounds: int = 1000) -> DataFrame:
+def iterative_core_filter(clean: DataFrame, min_user: int = 2, min_item: int = 2) -> DataFrame:
     """The largest subset in which every user and item has enough rows (a 2-core).
 
     Works on distinct (user, item) pairs weighted by their row count, so repeated
     rows are pruned together. Each round recounts both sides on the survivors and
     drops pairs under either threshold; the pair table is checkpointed every round,
-    which keeps lineage flat and survives executor loss. The loop ends when a round
-    removes nothing; the survivors are then semi-joined back to the full rows.
+    which keeps lineage flat and survives executor loss. Every round but the last
+    removes pairs, so the loop ends by itself; the survivors are then semi-joined back to the full rows.
     """
     pairs = checkpoint(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w")))
     size = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         # the under-threshold sets shrink quickly after the first round, so the
         # anti-joins soon run against small tables that can be broadcast
         weak_users = (pairs.groupBy("user_id").agg(F.sum("w").alias("nu"))
                       .where(F.col("nu") < min_user).select("user_id"))
         weak_items = (pairs.groupBy("item_id").agg(F.sum("w").alias("ni"))
                       .where(F.col("ni") < min_item).select("item_id"))
-        kept = checkpoint(pairs.join(weak_users, "user_id", "left_anti").join(weak_items, "item_id", "left_anti"))
+        kept = checkpoint(pairs.join(splittable(weak_users), "user_id", "left_anti")
+                          .join(splittable(weak_items), "item_id", "left_anti"))
         kept_size = kept.count()
         pairs = kept
         if kept_size == size:
             break
         size = kept_size
-    else:
-        raise RuntimeError(f"core filter did not converge in {max_rounds} rounds")
     return clean.join(pairs.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi") \
         .select(*RATING_COLUMNS)
 
@@ -153,7 +151,7 @@ def distinct_test_users(split: DataFrame) -> DataFrame:
 def test_user_train_rows(split: DataFrame) -> DataFrame:
     """Train rows of users that have at least one test row."""
     train = split.where(~F.col("is_test"))
-    return (train.join(distinct_test_users(split), "user_id", "left_semi")
+    return (train.join(splittable(distinct_test_users(split)), "user_id", "left_semi")
             .select("user_id", "item_id", "rating"))
 
 
@@ -180,7 +178,7 @@ def latest_holdout(ratings: DataFrame, one_in: int = 10) -> DataFrame:
     cut = (per_ts.where((F.col("before") < F.col("take")) & (F.col("before") + F.col("c") >= F.col("take")))
            .select(F.col("user_id").alias("cut_user"), F.col("ts").alias("cut_ts"),
                    (F.col("take") - F.col("before")).alias("need")))
-    with_cut = r.join(cut, F.col("user_id") == F.col("cut_user"))
+    with_cut = r.join(splittable(cut), F.col("user_id") == F.col("cut_user"))
     newer_rows = with_cut.where(F.col("ts") > F.col("cut_ts")).select("user_id", "item_id", "rating")
     boundary = (with_cut.where(F.col("ts") == F.col("cut_ts"))
                 .groupBy("user_id", "item_id", "rating", "need").agg(F.count(F.lit(1)).alias("m")))

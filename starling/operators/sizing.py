@@ -20,6 +20,16 @@ def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tupl
     return (F.broadcast(df) if n <= max_rows else df), n
 
 
+def splittable(keys: DataFrame) -> DataFrame:
+    """``keys``, an aggregate on a join key, with a shuffle of its own in front of the join.
+
+    Joined directly, an aggregate keeps its partitioning, and adaptive execution then can't
+    split a hot key's partition on the other side. The extra shuffle moves only the
+    aggregated rows, and a small table is still broadcast once it is measured.
+    """
+    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin repartition when a scan yields fewer splits than the cluster has cores.
 

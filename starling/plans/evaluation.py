@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.session import checkpoint
+from starling.session import checkpoint, work_path
 from starling.operators import evaluate as ev
 from starling.operators import ratings as rops
 from starling.plans.ratings import _CLEAN_CTE, _MAPS_CTE, _active, _raw, prepare_random
@@ -59,6 +59,26 @@ def stored_recs_conversion_rate(spark: SparkSession, tables: str) -> DataFrame:
     return stored_lists_conversion_job(read_table(spark, tables, "rec_lists"), train, test, STORED_MAX_K)
 
 
+def stored_prediction_job(split: DataFrame, rec_lists: DataFrame, errors: str) -> DataFrame:
+    """Ratings beside the stored model's predictions for them, with their ``is_test``.
+
+    The mean squared error of train and of test rows is written to the folder ``errors``.
+    """
+    predicted = ev.rec_lists_long(rec_lists).withColumnRenamed("score", "prediction")
+    pairs = checkpoint(ev.join_predictions(split, predicted)
+                       .select("user_id", "item_id", "rating", "prediction", "is_test"))
+    both = split.sparkSession.createDataFrame([(False,), (True,)], "is_test boolean")
+    found = pairs.groupBy("is_test").agg(F.avg(ev.squared_error()).alias("mse"))
+    both.join(found, "is_test", "left").coalesce(1).write.parquet(errors)
+    return pairs
+
+
+def stored_prediction_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rating that the stored lists predict, with its prediction."""
+    split = rops.hash_split(_active(spark, tables)).select("user_id", "item_id", "rating", "is_test")
+    return stored_prediction_job(split, read_table(spark, tables, "rec_lists"), work_path(spark, "prediction_errors"))
+
+
 def popularity_conversion_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Conversion rate of the most-rated-items list given to every train user."""
     train, test = _prepared(spark, tables)

@@ -32,7 +32,7 @@ def _active(spark: SparkSession, tables: str) -> DataFrame:
 def validate_job(raw: DataFrame, output: str) -> DataFrame:
     """Write the typed clean table to ``output/clean`` and rejected rows to ``output/quarantine``."""
     spark = raw.sparkSession
-    tagged = checkpoint(ops.with_rejection_reason(raw))
+    tagged = ops.with_rejection_reason(raw)
     write_table(ops.quarantine_of_tagged(tagged), f"{output}/quarantine")
     write_table(ops.clean_of_tagged(tagged), f"{output}/clean")
     return spark.read.parquet(f"{output}/clean")
@@ -217,11 +217,9 @@ def write_prepared(encoded: DataFrame, user_map: DataFrame, item_map: DataFrame,
                    output: str) -> DataFrame:
     """Write train/test CSV folders (with a header), both id maps and the quarantine.
 
-    The encoded rows are checkpointed once and both split folders are cut from
-    that copy. Returns the train and test rows as read back from the CSV folders.
+    Each side is encoded as it is written, so no copy of all rows is kept. Returns the train and test rows as read back from the CSV folders.
     """
     spark = encoded.sparkSession
-    encoded = checkpoint(encoded)
     write_split_csv(encoded.where(~F.col("is_test")), f"{output}/train")
     write_split_csv(encoded.where(F.col("is_test")), f"{output}/test")
     write_table(user_map, f"{output}/user_map")
