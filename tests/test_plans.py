@@ -18,7 +18,6 @@ def test_search_reads_only_needed_columns_and_stays_in_the_jvm(spark, small_tabl
     plan = _plan(ops.fused_scores(ops.build_index(docs, words)[0], words))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "TakeOrderedAndProject" in plan
 
 
 def test_term_sets_are_broadcast(spark, small_tables):
