@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starling.llm import exact_dedup, language, near_dedup, packing, substring_dedup
 from starling.llm.queries import END_ID, tokenizer_json
 from starling.llm.storage import stored
+from starling.operators.sizing import broadcast_if_small
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``docs`` without the documents that are not ``kept``; rows without an id stay."""
     gone = stored(verdicts.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id"), "dropped-documents")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

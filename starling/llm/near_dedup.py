@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starling.llm.components import connected_components
 from starling.llm.encoding import slices
 from starling.llm.storage import stored
+from starling.operators.sizing import broadcast_if_small
 
 WORDS = 5
 TREES = 16
@@ -186,7 +187,8 @@ def _check_regions(docs: DataFrame, entries: DataFrame, regions: DataFrame, perc
         F.ceil(F.count("id") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")), "region-parts")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     placed = stored(regions.join(parts, "component").withColumn("part", own), "region-places")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(placed, "id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        broadcast_if_small(placed), "id")  # the texts stay where they are while the regions' ids fit
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
