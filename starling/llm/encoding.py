@@ -2,7 +2,7 @@
 
 A pass over all texts finds the frequent words; their token ids are compiled into a
 shared-suffix transducer that every task maps into memory. Words outside it are merged
-one by one by the vocabulary's rules, so the ids equal those of encoding each text at once.
+by the vocabulary's rules, so the ids equal those of encoding each text at once.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +25,8 @@ from starling.llm.merging import PLAIN, WORD_PATTERN, Merger
 
 # Separators that Python's split() takes for white space and tokenizers do not.
 ODD_SEPARATOR = re.compile("[\x1c-\x1f]")
-# Words that a task remembers besides the lexicon; more only take longer.
-REMEMBERED_WORDS = 200_000
+# Longer words are left to the tokenizer, whose merging stays fast on them.
+LONG_WORD = 500
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -44,19 +46,27 @@ def frequent_words(docs: DataFrame, max_words: int = 50_000, share: float = 1e-5
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column(0):
-                words.update((text.as_py() or "").split())
-            least = share * words.total()
-            often = [(w, n) for w, n in words.items() if n >= least and n > 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())],
-                names=["word", "n"])
+            words = pc.value_counts(pc.utf8_split_whitespace(batch.column(0).cast(pa.large_string())).flatten())
+            word, n = words.field("values"), words.field("counts")
+            often = pc.and_(pc.greater_equal(n, share * (pc.sum(n).as_py() or 0)),
+                            pc.and_(pc.greater(n, 1), pc.not_equal(word, "")))
+            yield pa.RecordBatch.from_arrays([word.filter(often).cast(pa.string()), n.filter(often)], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(max_words).collect()]
 
 
+def runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` values from ``starts[i]`` on, for every i, one run after another."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
+
+
+def bounds(sizes: np.ndarray) -> np.ndarray:
+    """Where runs of these sizes start, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
 class WordEncoder:
     """Encodes and decodes texts word by word; words never merge across white space."""
 
@@ -64,50 +74,54 @@ class WordEncoder:
         self.tokenizer, self.lexicon = load_tokenizer(tokenizer_json), lexicon
         self.merger, tokenizer = Merger(tokenizer_json), self.tokenizer
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        strings = sorted((i, t) for t, i in tokenizer.get_vocab(with_added_tokens=True).items())
-        self.coded = {i: i.to_bytes(4, "little") for i, _ in strings}
-        self.strings = {i: t.encode() + b" " for i, t in strings}
-        self.listed: dict[int, tuple[bytes, bytes]] = {}
-        self.merged: dict[str, tuple[bytes, bytes]] = {}
-
-    def _entry(self, ids: list[int]) -> tuple[bytes, bytes]:
-        """Ids as little-endian bytes, and the decoded form with the space that joins it to the next."""
-        return b"".join([self.coded[i] for i in ids]), b"".join([self.strings[i] for i in ids])
-
-    def entries(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        found, parts = {}, {}
-        if len(self.merged) > REMEMBERED_WORDS:
-            self.merged = {}
-        for word, rank in zip(words, self.lexicon.ranks([w.encode() for w in words]).tolist()):
-            if rank >= 0:
-                if rank not in self.listed:
-                    self.listed[rank] = self._entry(self.lexicon.output(rank).tolist())
-                found[word] = self.listed[rank]
-            elif word in self.merged:
-                found[word] = self.merged[word]
-            elif PLAIN.fullmatch(word):
-                parts[word] = WORD_PATTERN.findall(word.lower())
-            else:
-                found[word] = self.merged[word] = self._entry(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self.merger.remember({part for cut in parts.values() for part in cut})
-        known = self.merger.known
-        for word, cut in parts.items():
-            found[word] = self.merged[word] = self._entry([i for part in cut for i in known[part]])
-        return found
+        shown = {i: t.encode() + b" " for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        # what each id decodes to, with the space that joins it to the next
+        self.strings = pa.array([shown.get(i, b"") for i in range(max(shown) + 1)], pa.large_binary())
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of token ids, and where in it each word's ids start and how many they are."""
+        rank = self.lexicon.ranks([w.encode() for w in words])
+        listed = np.flatnonzero(rank >= 0)
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[listed] = self.lexicon.start[rank[listed]]
+        sizes[listed] = self.lexicon.start[rank[listed] + 1] - starts[listed]
+
+        plain, other = [], []
+        for i in np.flatnonzero(rank < 0).tolist():
+            (plain if len(words[i]) <= LONG_WORD and PLAIN.fullmatch(words[i]) else other).append(i)
+        cut = [WORD_PATTERN.findall(words[i].lower()) for i in plain]
+        parts = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
+        ids, n_ids = self.merger.merge(parts.dictionary.to_pylist())
+        part = parts.indices.to_numpy()
+        merged = runs(ids, bounds(n_ids)[part], n_ids[part])
+        of_word = bounds(n_ids[part])[bounds(np.fromiter(map(len, cut), np.int64, len(cut)))]
+        starts[plain] = len(self.lexicon.ids) + of_word[:-1]
+        sizes[plain] = np.diff(of_word)
+
+        rest = [e.ids for e in self.tokenizer.encode_batch([words[i] for i in other], add_special_tokens=False)]
+        sizes[other] = [len(r) for r in rest]
+        starts[other] = len(self.lexicon.ids) + len(merged) + bounds(sizes[other])[:-1]
+        last = np.fromiter(chain.from_iterable(rest), np.int64)
+        return np.concatenate([self.lexicon.ids, merged, last]).astype("<u4"), starts, sizes
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """Ids (little-endian, unsigned, 32 bits) and decoded text in UTF-8, for each text."""
         whole = [bool(ODD_SEPARATOR.search(t)) or any(s in t for s in self.special) for t in texts]
-        split = [[] if w else t.split() for t, w in zip(texts, whole)]
-        known = self.entries(list({word for words in split for word in words}))
-        for text, words, odd in zip(texts, split, whole):
-            if odd:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                yield (b"".join(i.to_bytes(4, "little") for i in ids),
-                       self.tokenizer.decode(ids, skip_special_tokens=False).encode())
+        split = pc.utf8_split_whitespace(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        values, starts, sizes = self._word_ids(words.dictionary.to_pylist())
+        word = words.indices.to_numpy()
+        ids = runs(values, starts[word], sizes[word])
+        ends = bounds(sizes[word])[split.offsets.to_numpy()]
+        strings = self.strings.take(pa.array(ids))
+        shown = memoryview(strings.buffers()[2] or b"")
+        at = np.frombuffer(strings.buffers()[1], np.int64)[ends] if len(ids) else ends
+        for i, text in enumerate(texts):
+            if whole[i]:
+                own = self.tokenizer.encode(text, add_special_tokens=False).ids
+                yield np.array(own, "<u4").tobytes(), self.tokenizer.decode(own, skip_special_tokens=False).encode()
             else:
-                both = [known[w] for w in words]
-                yield b"".join([x for x, _ in both]), b"".join([x for _, x in both])[:-1]
+                yield ids[ends[i]:ends[i + 1]].tobytes(), bytes(shown[at[i]:max(at[i], at[i + 1] - 1)])
 
 
 def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, list[str]]]:

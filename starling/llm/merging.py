@@ -13,7 +13,6 @@ _L, _N = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 PLAIN = re.compile("[\t\n\r -~¡-ɏ]*")
 # How vocabularies with end-of-word tokens cut a plain text before merging.
 WORD_PATTERN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_L}]+|[{_N}]|[^\\s{_L}{_N}]+")
-REMEMBERED_PARTS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -27,7 +26,7 @@ def byte_symbols() -> list[str]:
 
 
 class Merger:
-    """Token ids of the parts that a text is cut into, remembered while they recur."""
+    """Merges the parts that a text is cut into, all of them together."""
 
     def __init__(self, tokenizer_json: str):
         model = json.loads(tokenizer_json)["model"]
@@ -39,7 +38,6 @@ class Merger:
         self.rank = np.argsort(keys)  # of each pair, in the order of the pairs' keys
         self.keys = keys[self.rank]
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.known: dict[str, list[int]] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair among the merges; their number where a pair never merges."""
@@ -47,34 +45,31 @@ class Merger:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.rank[at], len(self.keys))
 
-    def remember(self, parts: set[str]) -> None:
-        """Merge the parts that are not known yet, so that ``known`` has all of ``parts``.
+    def merge(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all parts, one part after another, and how many each part has.
 
         All parts take their next merge, the leftmost of the lowest rank, at the same time.
         """
-        if len(self.known) + len(parts) > REMEMBERED_PARTS:
-            self.known = {}
-        new = [p for p in parts if p not in self.known]
-        if not new:
-            return
-        coded = [p.encode() for p in new]
+        if not parts:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        coded = [p.encode() for p in parts]
         sizes = np.array([len(c) for c in coded])
         text = np.frombuffer(b"".join(coded), np.uint8)
-        ids, of = self.inner[text], np.repeat(np.arange(len(new)), sizes)
+        ids, of = self.inner[text], np.repeat(np.arange(len(parts)), sizes)
         last = np.cumsum(sizes) - 1
         ids[last] = self.final[text[last]]
         never = len(self.keys)
         ranks = np.append(self._ranks(ids[:-1], ids[1:]), never)
         ranks[last] = never
+        done_ids, done_of = [], []
         while len(ids):
             starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
             going = best >> 32 < never
             if not going.all():  # parts without a merge left are done
-                ends = np.r_[starts[1:], len(ids)]
-                for i in np.flatnonzero(~going):
-                    self.known[new[of[starts[i]]]] = ids[starts[i]:ends[i]].tolist()
-                stay = np.repeat(going, ends - starts)
+                stay = np.repeat(going, np.diff(np.r_[starts, len(ids)]))
+                done_ids.append(ids[~stay])
+                done_of.append(of[~stay])
                 moved = np.cumsum(stay) - 1
                 ids, of, ranks = ids[stay], of[stay], ranks[stay]
                 best = best[going]
@@ -93,3 +88,5 @@ class Merger:
                 same = of[left] == of[left + 1]
                 ranks[left] = np.where(same, self._ranks(ids[left], ids[left + 1]), never)
             ranks[-1] = never
+        of = np.concatenate(done_of)
+        return np.concatenate(done_ids)[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(parts))
