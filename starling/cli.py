@@ -7,6 +7,7 @@
     python -m starling.cli activity-report INPUT OUTPUT
     python -m starling.cli prepare-ratings INPUT OUTPUT [--seed 42] [--split random|latest]
     python -m starling.cli als-conversion PREPARED MODEL [--seed 42]
+    python -m starling.cli publish-recommendations INPUT OUTPUT [--k 10]
     python -m starling.cli evaluate-stored LISTS TABLES
     python -m starling.cli ingest-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
     python -m starling.cli upsert-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
@@ -57,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     sl = sub.add_parser("als-stored-lists")
     for name in ("prepared", "model", "lists"):
         sl.add_argument(name)
+    pb = sub.add_parser("publish-recommendations")
+    pb.add_argument("input")
+    pb.add_argument("output")
+    pb.add_argument("--k", type=int, default=10)
     ev = sub.add_parser("evaluate-stored")
     ev.add_argument("lists")
     ev.add_argument("tables")
@@ -101,6 +106,8 @@ def main(argv: list[str] | None = None) -> None:
         recommend.sweep_job(spark, args.prepared).show()
     elif c == "als-stored-lists":
         recommend.stored_lists_conversion_job(spark, args.prepared, args.model, args.lists).show()
+    elif c == "publish-recommendations":
+        recommend.publish_files(spark, args.input, args.output, args.k)
     elif c == "evaluate-stored":
         evaluation.stored_recs_conversion_files(spark, args.lists, args.tables).show()
     elif c in ("ingest-stream", "upsert-stream"):

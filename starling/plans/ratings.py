@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import ids, profile
+from starling.operators import ids, products, profile
 from starling.operators import ratings as ops
 from starling.session import checkpoint, work_path
 from starling.sources.ratings import read_raw_ratings_csv, read_split_csv, write_split_csv
@@ -93,6 +93,14 @@ def user_history(spark: SparkSession, tables: str) -> DataFrame:
     return profile.user_history(_clean(spark, tables))
 
 
+def item_history(spark: SparkSession, tables: str) -> DataFrame:
+    return products.item_history(_clean(spark, tables))
+
+
+def products_rated_together(spark: SparkSession, tables: str) -> DataFrame:
+    return products.products_rated_together(_clean(spark, tables))
+
+
 def activity_report_job(raw: DataFrame, output: str) -> DataFrame:
     """Chart data of reviewer activity: the distribution and both density histograms.
 
@@ -340,6 +348,20 @@ SELECT user_id, list(item_id ORDER BY ts DESC, item_id, rating) AS items,
        list(rating ORDER BY ts DESC, item_id, rating) AS ratings
 FROM clean GROUP BY user_id"""
 
+ITEM_HISTORY_SQL = f"""WITH {_CLEAN_CTE}
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY ts DESC, user_id, rating) AS pos, user_id, rating, ts
+FROM clean"""
+
+PRODUCTS_RATED_TOGETHER_SQL = f"""WITH {_CLEAN_CTE},
+rated AS (SELECT DISTINCT user_id, item_id FROM clean),
+shared AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*)::BIGINT AS n_shared
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY n_shared DESC, other_item_id)::INT AS rank,
+       other_item_id, n_shared
+FROM shared QUALIFY rank <= 10"""
+
 ACTIVE_USER_RATINGS_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM active"
 
 ACTIVE_USERS_AND_ITEMS_SQL = f"""WITH {_CLEAN_CTE}

@@ -35,6 +35,8 @@ CASES = [
     (ratings.activity_report, ratings.ACTIVITY_REPORT_SQL),
     (ratings.user_item_sets, ratings.USER_ITEM_SETS_SQL),
     (ratings.user_history, ratings.USER_HISTORY_SQL),
+    (ratings.item_history, ratings.ITEM_HISTORY_SQL),
+    (ratings.products_rated_together, ratings.PRODUCTS_RATED_TOGETHER_SQL),
     (ratings.active_user_ratings, ratings.ACTIVE_USER_RATINGS_SQL),
     (ratings.active_users_and_items, ratings.ACTIVE_USERS_AND_ITEMS_SQL),
     (ratings.latest_rating_per_pair, ratings.LATEST_RATING_PER_PAIR_SQL),
