@@ -86,10 +86,14 @@ class WordEncoder:
         starts[listed] = self.lexicon.start[rank[listed]]
         sizes[listed] = self.lexicon.start[rank[listed] + 1] - starts[listed]
 
-        plain, other = [], []
+        plain, cut, other = [], [], []
         for i in np.flatnonzero(rank < 0).tolist():
-            (plain if len(words[i]) <= LONG_WORD and PLAIN.fullmatch(words[i]) else other).append(i)
-        cut = [WORD_PATTERN.findall(words[i].lower()) for i in plain]
+            lower = words[i].lower()  # can leave the plain characters, as that of U+0181 does
+            if len(lower) <= LONG_WORD and PLAIN.fullmatch(lower):
+                plain.append(i)
+                cut.append(WORD_PATTERN.findall(lower))
+            else:
+                other.append(i)
         parts = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
         ids, n_ids = self.merger.merge(parts.dictionary.to_pylist())
         part = parts.indices.to_numpy()

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.llm import (
-    archives, components, encoding, exact_dedup, language, language_model, main_text, near_dedup, packing, quality,
+    archives, components, encoding, exact_dedup, language, language_model, lexicon, main_text, near_dedup, packing, quality,
     substring_dedup)
 from starling.llm.queries import tokenizer_json
 
@@ -90,6 +90,18 @@ def test_encoding_equals_the_tokenizer(docs, rows):
                             hashlib.sha256(decoded.encode()).hexdigest()), text
 
 
+def test_encoding_of_every_character():
+    content = tokenizer_json("word_bpe_49k.json")
+    tokenizer = encoding.load_tokenizer(content)
+    encoder = encoding.WordEncoder(content, lexicon.Lexicon(lexicon.compile_lexicon({b"the": tokenizer.encode("the").ids})))
+    texts = [f"The{chr(c)}cat's{chr(c)} {chr(c)}7" for c in [*range(0xD800), *range(0xE000, 0x10000)]]
+    for text, (ids, decoded) in zip(texts, encoder.encode(texts), strict=True):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids == np.array(expected, "<u4").tobytes(), ascii(text)
+        assert decoded == tokenizer.decode(expected, skip_special_tokens=False).encode(), ascii(text)
+
+
+
 @pytest.mark.parametrize("limits", [{}, {"segments": 3}, {"tokens": 128, "loss_tokens": 100}])
 def test_packing_keeps_all_ids_and_limits(docs, rows, limits):
     content = tokenizer_json("byte_bpe_50k.json")
