@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starling.llm import exact_dedup, language, near_dedup, packing, substring_dedup
 from starling.llm.queries import END_ID, tokenizer_json
-from starling.llm.storage import stored
+from starling.llm.storage import settled, stored
 from starling.operators.sizing import broadcast_if_small
 
 
@@ -22,20 +22,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return language.in_known_language(docs)
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are not ``kept``; rows without an id stay."""
-    gone = stored(verdicts.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id"), "dropped-documents")
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the documents that ``judge`` marks as not ``kept``; rows without an id stay."""
+    gone = settled(docs.sparkSession, lambda: judge(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id"),
+                   "dropped-documents")
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts the one with the smallest id stays."""
-    return _without(docs, exact_dedup.exact_duplicates(docs))
+    return _without(docs, exact_dedup.exact_duplicates)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id stays."""
-    return _without(docs, near_dedup.near_duplicates(docs))
+    return _without(docs, near_dedup.near_duplicates)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

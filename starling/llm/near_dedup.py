@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.components import connected_components
 from starling.llm.encoding import slices
-from starling.llm.storage import stored
+from starling.llm.storage import settled, stored
 from starling.operators.sizing import broadcast_if_small
 
 WORDS = 5
@@ -227,11 +227,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     found = stored(sketches(docs), "sketches")
     entries = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "distinct-sets")
-    regions = stored(connected_components(forest_neighbours(entries)), "regions")
-    links = stored(_check_regions(docs, entries, regions, percent), "confirmed-links")
-    components = connected_components(links)
-    named = stored(entries.select("set_id", "id").join(components, "id", "left")
-                   .select("set_id", F.coalesce("component", "id").alias("component")), "named-sets")
+    spark = docs.sparkSession
+    regions = settled(spark, lambda: connected_components(forest_neighbours(entries)), "regions")
+    links = settled(spark, lambda: _check_regions(docs, entries, regions, percent), "confirmed-links")
+    named = settled(spark, lambda: entries.select("set_id", "id").join(connected_components(links), "id", "left")
+                    .select("set_id", F.coalesce("component", "id").alias("component")), "named-sets")
     own = F.coalesce(F.col("component"), F.col("doc_id"))
     return found.drop("signature").join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"),

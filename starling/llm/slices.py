@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.encoding import slices as text_runs
-from starling.llm.storage import stored
-from starling.session import work_path
+from starling.llm.storage import stored, table_path
 
 SLICE_BYTES = 4 << 20
 SLICES = "slice long, ids array<long>, lengths array<int>, texts binary, bytes long, rest binary"
@@ -124,7 +123,7 @@ def exchange(questions: DataFrame, answer: Callable[[list[bytes]], list[bytes]],
         found = answer([content for _, content in asked])
         yield messages([(of, key[0].as_py(), content) for (of, _), content in zip(asked, found)])
 
-    path = work_path(questions.sparkSession, name)
+    path = table_path(questions.sparkSession, name)
     answers = questions.groupBy("bucket").applyInArrow(reply, MESSAGES)
     answers.repartition("slice").write.partitionBy("slice").parquet(path)
     return path

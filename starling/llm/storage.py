@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starling.session import work_path
 
+# Folders made since each unfinished call of ``settled`` began, innermost last.
+_made: list[list[str]] = []
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """A new folder below ``spark.checkpoint.dir``, deleted by the ``settled`` call that it is made in."""
+    path = work_path(spark, name)
+    if _made:
+        _made[-1].append(path)
+    return path
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return it read back.
@@ -14,6 +27,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     passes start from it instead of repeating the work behind ``df``.
     """
     spark = df.sparkSession
-    path = work_path(spark, name)
+    path = table_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The stored result of ``make``; tables that ``make`` stored on its way there are deleted.
+
+    Nothing else may read those tables afterwards.
+    """
+    path = table_path(spark, name)
+    _made.append([])
+    try:
+        df = make()
+        df.write.parquet(path)
+    finally:
+        for passed in _made.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(passed)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.schema(df.schema).parquet(path)
