@@ -159,10 +159,10 @@ def minimisers(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _shared_hashes(contents: list[bytes]) -> list[bytes]:
     """For each list of hashes with a repeat flag, which hashes more than one document has."""
-    asked = [np.frombuffer(c, np.uint64) for c in contents]
+    asked = [np.frombuffer(c, np.uint32) for c in contents]
     all_ = np.concatenate(asked)
-    hashes, inverse = np.unique(all_ >> np.uint64(1), return_inverse=True)
-    count = np.bincount(inverse, weights=1 + (all_ & np.uint64(1)), minlength=len(hashes))
+    hashes, inverse = np.unique(all_ >> np.uint32(1), return_inverse=True)
+    count = np.bincount(inverse, weights=1 + (all_ & np.uint32(1)), minlength=len(hashes))
     shared = count[inverse] > 1
     ends = np.cumsum([len(a) for a in asked])
     return [np.packbits(shared[e - len(a):e]).tobytes() for a, e in zip(asked, ends)]
@@ -229,9 +229,10 @@ def remove_repeats(docs: DataFrame, carried: list[str] | None = None) -> DataFra
             ids, lengths, joined = unpack(row)
             _, _, key, doc = minimisers(np.frombuffer(joined, np.uint8), lengths)
             hashes, start, inverse = np.unique(key >> np.uint64(1), return_index=True, return_inverse=True)
-            several = np.zeros(len(hashes), np.uint64)
+            several = np.zeros(len(hashes), np.uint32)
             several[inverse[doc != doc[start][inverse]]] = 1
-            asked = hashes << np.uint64(1) | several
+            # 31 bits tell the hashes of a bucket apart; two that agree only send their strings for nothing
+            asked = (hashes // np.uint64(buckets)).astype(np.uint32) << np.uint32(1) | several
             yield messages([(row["slice"], bucket, asked[at].tobytes())
                             for bucket, at in split_by_bucket((hashes % np.uint64(buckets)).astype(np.int64))])
 
