@@ -35,8 +35,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    return _without(docs, near_dedup.near_duplicates)
+    """Of each group of documents that share 80 percent of their shingles or more, the one with the smallest id stays."""
+    return _without(docs, lambda docs: near_dedup.near_duplicates(docs, percent=80))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from starling.operators.sizing import broadcast_if_small
 WORDS = 5
 TREES = 16
 DEPTH = 6  # minima that a tree sorts by
-LEAST_DEPTH = 4  # common minima that make neighbours candidates
+MISSED = 2e-5  # most links at exactly the asked similarity that no tree may show
 FACTORS = np.random.default_rng(11).integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # A region is checked in parts of at most so many documents and shingles, pair by pair.
 PART_DOCUMENTS = 4000
@@ -106,8 +106,13 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH)
 
 
-def forest_neighbours(entries: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between neighbours in a tree's order that share ``LEAST_DEPTH`` minima.
+def least_depth(percent: int) -> int:
+    """How many common minima make neighbours candidates: the most that find all but ``MISSED`` of the links."""
+    return max((d for d in range(1, DEPTH + 1) if (1 - (percent / 100) ** d) ** TREES <= MISSED), default=1)
+
+
+def forest_neighbours(entries: DataFrame, depth: int) -> DataFrame:
+    """Links ``(a, b)`` between neighbours in a tree's order that share ``depth`` minima.
 
     ``entries`` has ``id`` and ``signature``. The orders are split by range, so no region
     has to fit into one task; the ends of the ranges are linked afterwards.
@@ -121,15 +126,15 @@ def forest_neighbours(entries: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for here in zip(*(c.to_pylist() for c in batch.columns)):
-                prefix = here[2][:4 * LEAST_DEPTH]
+                prefix = here[2][:4 * depth]
                 if last is None:
                     out.append((here[0], None, here[1], prefix))
-                elif last[1] == here[1] and last[2][:4 * LEAST_DEPTH] == prefix:
+                elif last[1] == here[1] and last[2][:4 * depth] == prefix:
                     out.append((last[0], here[0], None, None))
                 last = here
             yield _links(out)
         if last:
-            yield _links([(last[0], None, last[1], last[2][:4 * LEAST_DEPTH])])
+            yield _links([(last[0], None, last[1], last[2][:4 * depth])])
 
     def _links(rows: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [[]] * 4
@@ -228,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     entries = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "distinct-sets")
     spark = docs.sparkSession
-    regions = settled(spark, lambda: connected_components(forest_neighbours(entries)), "regions")
+    regions = settled(spark, lambda: connected_components(forest_neighbours(entries, least_depth(percent))), "regions")
     links = settled(spark, lambda: _check_regions(docs, entries, regions, percent), "confirmed-links")
     named = settled(spark, lambda: entries.select("set_id", "id").join(connected_components(links), "id", "left")
                     .select("set_id", F.coalesce("component", "id").alias("component")), "named-sets")

@@ -257,6 +257,19 @@ def test_empty_tables_null_ids_and_repeated_rows(docs, name):
         assert OPERATORS[name](odd).count() == 7
 
 
+def test_pipeline_drops_near_copies_from_80_percent_on(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(204)]  # 200 shingles
+    near, far = list(words), list(words)
+    for i in (20, 60, 100, 140):  # 20 shingles differ: 180 of 220 are shared
+        near[i] = "other"
+    for i in (20, 50, 80, 110, 140):  # 25 differ: 175 of 225
+        far[i] = "changed"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline(spark, small_tables):
     import corpus_pipeline
 
