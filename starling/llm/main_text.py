@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -41,26 +42,37 @@ thead tr ul
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id and role attributes, that hold what surrounds an article.
-AROUND = frozenset("nav footer aside form menu dialog button".split())
+AROUND = frozenset("nav footer aside menu dialog button".split())
 AROUND_NAMES = frozenset("""
 ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies
 disqus footer form login menu nav navbar navigation newsletter notice pagination popup promo related search share
 sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+COMMENTS = frozenset("comment comments disqus".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
 LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.15
 MAX_LINK_SHARE = 0.4
+# An element with more than this share of the main article's text is no surroundings, whatever
+# its names say. Comments can outgrow what they comment on.
+MOST_TEXT = 0.5
+MOST_TEXT_OF_COMMENTS = 0.9
 
 
 @dataclass
 class Block:
-    """Text between two block boundaries. ``part`` numbers the element that groups it."""
+    """Text between two block boundaries.
+
+    ``article`` numbers the article that it stands in. ``marks`` are the open elements that
+    only their names, or being a form, call surroundings: each a number and the share of the
+    main article's text that it can hold as such.
+    """
 
     around: bool
     article: int
+    marks: tuple[tuple[int, float], ...] = ()
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -68,12 +80,26 @@ class Block:
         return " ".join("".join(self.text).split())
 
 
+def _limit(name: str, attributes: str) -> float | None:
+    """The share of the main article's text up to which an element's names make it surroundings."""
+    if name in ("html", "body", "main"):
+        return None
+    values = [(m[1] or m[2] or m[3] or "").lower() for m in NAMED.finditer(attributes)]
+    if name == "article":  # its names tell what it is about, unless it is a comment
+        named = {w for v in values for w in v.split()} & COMMENTS
+    else:
+        named = {w for v in values for w in re.split(r"[\s_-]+", v)} & AROUND_NAMES
+    if named & COMMENTS:
+        return MOST_TEXT_OF_COMMENTS
+    return MOST_TEXT if named or name == "form" else None
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
-    stack: list[tuple[str, bool, int]] = []  # open containers: name, around an article, article number
-    articles = links = at = 0
-    around, article = False, 0
-    now = Block(around, article)
+    stack: list[tuple[str, Block]] = []  # open containers: name, and a block as their own text has it
+    articles = links = at = marked = 0
+    outside = Block(False, 0)
+    now = Block(False, 0)
 
     def add(text: str) -> None:
         if text:
@@ -98,25 +124,40 @@ def blocks(page: str) -> Iterator[Block]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
-        elif name not in VOID and name not in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):
-            named = {w for m in NAMED.finditer(token[4] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            if name in ("article", "main"):
-                articles += 1
-                article = articles
-            # a page's header is not text of its article, an article's own header is
-            inner = around or name in AROUND or (name == "header" and not article) or bool(named & AROUND_NAMES)
-            stack.append((name, inner, article))
-        elif named := NAMED.search(token[4] or ""):
-            if set(re.split(r"[\s_-]+", (named[1] or named[2] or named[3] or "").lower())) & AROUND_NAMES:
-                now = Block(True, article)
-                around, article = stack[-1][1:] if stack else (False, 0)
-                continue
-        around, article = stack[-1][1:] if stack else (False, 0)
-        now = Block(around, article)
+        inside = stack[-1][1] if stack else outside
+        around, article, marks = inside.around, inside.article, inside.marks
+        if not token[2] and name not in VOID:
+            if (limit := _limit(name, token[4] or "")) is not None:
+                marked += 1
+                marks += ((marked, limit),)
+            if name not in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):
+                if name in ("article", "main"):
+                    articles += 1
+                    article = articles
+                # a page's header is not text of its article, an article's own header is
+                around = around or name in AROUND or (name == "header" and not article)
+                stack.append((name, Block(around, article, marks)))
+        now = Block(around, article, marks)
     add(page[at:])
     yield now
 
 
+def settle_marks(found: list[tuple[Block, str]]) -> None:
+    """Make blocks surroundings where an element's names say so and it doesn't hold the main article."""
+    if not any(b.marks for b, _ in found):
+        return
+    own = [(b, len(text)) for b, text in found if not b.around and b.linked <= MAX_LINK_SHARE * len(text)]
+    sizes, held = Counter(), Counter()
+    for block, n in own:
+        sizes[block.article] += n
+    article, size = max(sizes.items(), key=lambda s: s[1], default=(0, 0))
+    for block, n in own:
+        if block.article == article:
+            held.update({mark: n for mark, _ in block.marks})
+    for block, _ in found:
+        block.around = block.around or any(held[mark] <= limit * size for mark, limit in block.marks)
+
+
 def first_label(block: Block, text: str) -> bool | None:
     """True for main text, False for what surrounds it, None where the block alone can't tell."""
     if block.around or block.linked > MAX_LINK_SHARE * len(text):
@@ -130,6 +171,7 @@ def first_label(block: Block, text: str) -> bool | None:
 def main_text(page: str) -> str:
     """The page's main text: its blocks with single spaces inside, joined by blank lines."""
     found = [(b, text) for b in blocks(page) if (text := b.joined())]
+    settle_marks(found)
     labels = [first_label(b, text) for b, text in found]
     of = [b for b, _ in found]
     before = _nearest(of, labels)

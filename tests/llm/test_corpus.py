@@ -211,6 +211,17 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="has-sidebar">{}</body>', '<div class="content social">{}</div>', "<form id=page>{}</form>",
+    '<main class="widget"><article class="post category-social">{}</article></main>',
+    '<div class="no-comments"><article>{}</article></div>'])
+def test_main_text_inside_elements_named_like_surroundings(around):
+    text = "This is the text of the page, and it is long enough to be decided by the words that are in it."
+    page = around.format(f"<p>{text}</p><p>{text}</p>")
+    teaser = '<div class="related"><article><p>It is one of the other pages that are on this site, and it is not a part of the text.</article></div>'
+    assert main_text.main_text(f"<nav><a href=/>Home</a></nav>{page}{teaser}") == f"{text}\n\n{text}"
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://www.h{i % 5}.org/p?{i}", f"<p>{'ä' * (i % 4)}") for i in range(40)]
     pages += [(100, None, None), (101, "http://a b/", ""), (102, "http://[x", "z" * 100000)]
