@@ -1,7 +1,7 @@
 """Main text of web pages by two passes of rules over their text blocks.
 
-The first pass decides each block from its length, its share of stop words, its share
-of linked text and the kind of element it stands in. Short or unusual blocks that this
+The first pass decides each block from its length, its share of stop words (where the
+page's language has a list), its share of linked text and the kind of element it stands in. Short or unusual blocks that this
 leaves open take the label of the nearest decided blocks in the second pass.
 """
 
@@ -51,6 +51,7 @@ sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 COMMENTS = frozenset("comment comments disqus".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 
 LONG_BLOCK = 70
 STOP_WORD_SHARE = 0.15
@@ -158,21 +159,37 @@ def settle_marks(found: list[tuple[Block, str]]) -> None:
         block.around = block.around or any(held[mark] <= limit * size for mark, limit in block.marks)
 
 
-def first_label(block: Block, text: str) -> bool | None:
-    """True for main text, False for what surrounds it, None where the block alone can't tell."""
-    if block.around or block.linked > MAX_LINK_SHARE * len(text):
-        return False
-    if len(text) < LONG_BLOCK:
-        return None
+def has_stop_words(text: str) -> bool | None:
+    """Whether enough words of ``text`` are stop words; None for a text without words."""
     words = WORD.findall(text.lower())
-    return True if sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words) > 0 else None
+    return sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words) if words else None
+
+
+def first_labels(found: list[tuple[Block, str]]) -> list[bool | None]:
+    """True for main text, False for what surrounds it, None where the block alone can't tell.
+
+    Long text counts by its stop words only on pages whose language has a list here, and
+    only outside articles; elsewhere its length and few links are enough.
+    """
+    labels, long = [], []
+    for i, (block, text) in enumerate(found):
+        labels.append(False if block.around or block.linked > MAX_LINK_SHARE * len(text) else None)
+        # a Chinese, Japanese or Korean character says about as much as two letters
+        if labels[i] is None and len(text) + (0 if text.isascii() else len(WIDE.findall(text))) >= LONG_BLOCK:
+            if (usual := has_stop_words(text)) is not None:
+                long.append((i, usual))
+    listed = 2 * sum(len(found[i][1]) for i, usual in long if usual) >= sum(len(found[i][1]) for i, _ in long)
+    for i, usual in long:
+        if usual or not listed or found[i][0].article:
+            labels[i] = True
+    return labels
 
 
 def main_text(page: str) -> str:
     """The page's main text: its blocks with single spaces inside, joined by blank lines."""
     found = [(b, text) for b in blocks(page) if (text := b.joined())]
     settle_marks(found)
-    labels = [first_label(b, text) for b, text in found]
+    labels = first_labels(found)
     of = [b for b, _ in found]
     before = _nearest(of, labels)
     after = _nearest(of[::-1], labels[::-1])[::-1]

@@ -222,6 +222,17 @@ def test_main_text_inside_elements_named_like_surroundings(around):
     assert main_text.main_text(f"<nav><a href=/>Home</a></nav>{page}{teaser}") == f"{text}\n\n{text}"
 
 
+@pytest.mark.parametrize("text", [
+    "Wczoraj wieczorem mieszkańcy miasta spotkali się przed ratuszem, żeby porozmawiać o nowym moście nad rzeką.",
+    "Вчера вечером жители города собрались перед ратушей, чтобы поговорить о новом мосте через реку.",
+    "昨天晚上,城里的居民聚集在市政厅前,讨论河上的新桥,大家都希望它能在明年春天以前建成。"])
+def test_main_text_in_languages_without_stop_words(text):
+    menu, links = "<ul><li><a href=/>Menu</a></ul>", "<p><a href=/a>Foto</a> <a href=/b>Video</a></p>"
+    for page in (f"<nav>{menu}</nav><div><p>{text}</p><p>{text}</p></div><footer>2024</footer>",
+                 f"{menu}<article><p>{text}</p>{links}<p>{text}</p></article>"):
+        assert main_text.main_text(page) == f"{text}\n\n{text}"
+
+
 def test_archives_round_trip(spark):
     pages = [(i, f"http://www.h{i % 5}.org/p?{i}", f"<p>{'ä' * (i % 4)}") for i in range(40)]
     pages += [(100, None, None), (101, "http://a b/", ""), (102, "http://[x", "z" * 100000)]
