@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.components import connected_components
@@ -150,74 +150,128 @@ def forest_neighbours(entries: DataFrame, depth: int) -> DataFrame:
     return found.where("b is not null").select("a", "b").unionByName(ends.join(centres, ["tree", "prefix"]).select("a", "b"))
 
 
-def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """``(id, smallest connected id)`` by links with at least ``percent`` of the union shared.
+def confirmed_links(ids: np.ndarray, known: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
+                    percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents with at least ``percent`` of their union shared.
 
-    Likely pairs come first, and pairs that are connected already need no check, so many
-    similar copies cost little more than one check each.
+    Documents with equal ``known`` are connected already. Connected pairs need no check and
+    likely pairs come first, so many similar copies cost little more than one check each.
     """
-    n = len(ids)
-    root = np.arange(n)
-    order = np.argsort(ids, kind="stable")
-    ids, sets, signatures = ids[order], [sets[i] for i in order], signatures[order]
+    root = np.unique(known, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
-    # four standard deviations below the threshold
+    # from the expected number of equal minima, then from four standard deviations below it
     p = percent / 100
-    least = len(FACTORS) * p - 4 * np.sqrt(len(FACTORS) * p * (1 - p))
-    first, second, agree = [], [], []
-    for i in range(n - 1):
-        same = np.count_nonzero(signatures[i + 1:] == signatures[i], axis=1)
-        likely = np.flatnonzero((same >= least) & (100 * np.minimum(sizes[i], sizes[i + 1:]) >= percent * np.maximum(sizes[i], sizes[i + 1:])))
-        first.append(np.full(len(likely), i))
-        second.append(likely + i + 1)
-        agree.append(same[likely])
-    if first:
-        first, second, agree = map(np.concatenate, (first, second, agree))
-        for k in np.argsort(-agree, kind="stable"):
-            i, j = first[k], second[k]
-            if root[i] == root[j]:
+    expected = len(FACTORS) * p
+    least = expected - 4 * np.sqrt(expected * (1 - p))
+    links, rows = [], range(len(ids) - 1)
+    for low, high in ((expected, np.inf), (least, expected)):
+        unsure = []
+        for i in rows:
+            others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+            others = others[100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])]
+            if not len(others):
                 continue
-            both = np.sort(np.concatenate([sets[i], sets[j]]))
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * shared >= percent * (len(both) - shared):
-                low, high = sorted((root[i], root[j]))
-                root[root == high] = low
-    return [(int(ids[i]), int(ids[r])) for i, r in enumerate(root) if i != r]
-
-
-def _check_regions(docs: DataFrame, entries: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` inside the regions ``(id, component)``."""
-    sized = regions.join(entries.select("id", "n_shingles"), "id")
-    parts = stored(sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("id") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts")), "region-parts")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    placed = stored(regions.join(parts, "component").withColumn("part", own), "region-places")
+            same = np.count_nonzero(signatures[others] == signatures[i], axis=1)
+            if np.any((same >= least) & (same < low)):
+                unsure.append(i)
+            likely = np.flatnonzero((same >= low) & (same < high))
+            for j in others[likely[np.argsort(-same[likely], kind="stable")]]:
+                if root[i] == root[j]:
+                    continue
+                both = np.sort(np.concatenate([sets[i], sets[j]]))
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                if 100 * shared >= percent * (len(both) - shared):
+                    root[root == root[j]] = root[i]
+                    links.append((int(ids[i]), int(ids[j])))
+        rows = unsure
+    return links
+
+
+def _parts() -> Column:
+    """How many parts a group of documents needs."""
+    return F.greatest(F.ceil(F.count("id") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+
+
+def _compare(docs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between the documents of ``places``.
+
+    ``places`` has ``id, region, known, part, first, last``: inside its region a document
+    meets its own ``part`` and the parts from ``first`` to ``last``.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
-        broadcast_if_small(placed), "id")  # the texts stay where they are while the regions' ids fit
+        broadcast_if_small(places), "id")  # the texts stay where they are while the regions' ids fit
+    columns = ["id", "region", "known", "part", "first", "last"]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, found in slices(batch.column("text")):
                 sets = [s.tobytes() for s in shingle_sets(found)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(n).slice(first, len(found)) for n in ("id", "component", "parts", "part")), pa.array(sets, pa.binary())],
-                    names=["id", "component", "parts", "part", "shingles"])
+                    [*(batch.column(n).slice(first, len(found)) for n in columns), pa.array(sets, pa.binary())], names=[*columns, "shingles"])
 
     def check(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets = [], []
+        ids, known, sets = [], [], []
         for batch in batches:
             ids += batch.column("id").to_pylist()
+            known += batch.column("known").to_pylist()
             sets += [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
-        found = confirmed_links(np.array(ids), sets, np.array([signature(s) for s in sets]), percent)
+        found = confirmed_links(np.array(ids), np.array(known), sets, np.array([signature(s) for s in sets]), percent)
         yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], names=["a", "b"])
 
-    # a document meets every other part of its region once
-    other = F.explode(F.expr("sequence(0, parts - 1)"))
-    return (texts.mapInArrow(shingle, "id long, component long, parts int, part int, shingles binary")
-            .withColumn("other", other)
+    return (texts.mapInArrow(shingle, "id long, region long, known long, part int, first int, last int, shingles binary")
+            .withColumn("other", F.explode(F.sequence("first", "last")))
             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-            .select("component", "low", "high", "id", "shingles")
-            .groupBy("component", "low", "high").applyInArrow(check, "a long, b long"))
+            .select("region", "low", "high", "id", "known", "shingles")
+            .groupBy("region", "low", "high").applyInArrow(check, "a long, b long"))
+
+
+def _compare_inside_parts(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links among ``members(id, region, n_shingles)``, each compared with one part of its region only."""
+    parts = stored(members.groupBy("region").agg(_parts().alias("parts")), "region-parts")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    places = members.join(parts, "region").select("id", "region", F.col("id").alias("known"), part.alias("part"))
+    return stored(_compare(docs, stored(places.withColumns({"first": F.col("part"), "last": F.col("part")}), "region-places"), percent), "part-links")
+
+
+def _connected(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with ``known``, the smallest id that ``links`` connect each with."""
+    known = connected_components(links).withColumnRenamed("component", "known")
+    return stored(members.join(known, "id", "left").withColumn("known", F.coalesce("known", "id")), "connected-members")
+
+
+def _check_regions(docs: DataFrame, entries: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` inside the regions ``(id, component)``.
+
+    A region of several parts is first linked inside each part, then between one document
+    of each group found so, again while that joins most groups. What its largest group doesn't hold by then meets the whole
+    region; two documents of that group need no comparison. So a crowd of near copies is
+    read a few times, not once for each of its parts.
+    """
+    members = stored(regions.withColumnRenamed("component", "region").join(entries.select("id", "n_shingles"), "id"), "region-members")
+    links = _compare_inside_parts(docs, members, percent)
+    crowded = members.join(members.groupBy("region").agg(_parts().alias("parts")).where("parts > 1").select("region"), "region")
+    if crowded.isEmpty():
+        return links
+    shrinking = True
+    while shrinking:
+        heads = _connected(crowded, links).where("id = known").drop("known")
+        found = _compare_inside_parts(docs, heads, percent)
+        links = links.unionByName(found)
+        shrinking = 2 * found.count() >= heads.count()
+    grouped = _connected(crowded, links)
+    largest = grouped.groupBy("region", "known").count().groupBy("region").agg(F.max_by("known", F.struct("count", "known")).alias("largest"))
+    sided = stored(grouped.join(largest, "region").withColumn("loose", F.col("known") != F.col("largest")), "sided-members")
+    counts = sided.groupBy("region", "loose").agg(_parts().alias("parts")).groupBy("region").agg(
+        F.max(F.when(F.col("loose"), F.col("parts"))).alias("loose_parts"), F.max(F.when(~F.col("loose"), F.col("parts"))).alias("other_parts"))
+    # loose documents have the first part numbers and meet all parts, the others meet only the loose ones
+    hashed = F.xxhash64("id")
+    places = sided.join(stored(counts.where("loose_parts > 0"), "side-parts"), "region").select(
+        "id", "region", "known",
+        F.when(F.col("loose"), F.pmod(hashed, F.col("loose_parts"))).otherwise(
+            F.col("loose_parts") + F.pmod(hashed, F.col("other_parts"))).cast("int").alias("part"),
+        F.lit(0).alias("first"),
+        (F.col("loose_parts") + F.when(F.col("loose"), F.col("other_parts")).otherwise(0) - 1).cast("int").alias("last"))
+    return links.unionByName(_compare(docs, stored(places, "side-places"), percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

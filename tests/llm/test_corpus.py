@@ -161,6 +161,24 @@ def test_regions_in_parts_give_the_same_links(spark, docs, monkeypatch):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+def test_crowded_regions_are_not_compared_part_by_part(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join(words[:i] + ["new"] + words[i + 1:])) for i in range(120)]
+    far = " ".join("other" if i % 20 == 10 else w for i, w in enumerate(words))  # shares 3 in 5 shingles with the copies
+    compared = spark.sparkContext.accumulator(0)
+    check = near_dedup.confirmed_links
+
+    def counted(ids, *rest):
+        compared.add(len(ids))
+        return check(ids, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", counted)
+    monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", 10)
+    found = near_dedup.near_duplicates(spark.createDataFrame([*copies, (900, far)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, 0) for i, _ in copies} | {(900, 900)}
+    assert compared.value < 4 * len(found)
+
+
 def test_connected_components(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(rng.randint(100, 300), rng.randint(100, 300)) for _ in range(120)] + [(7, 7)]
