@@ -159,10 +159,10 @@ def confirmed_links(ids: np.ndarray, known: np.ndarray, sets: list[np.ndarray],
     """
     root = np.unique(known, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
-    # from the expected number of equal minima, then from four standard deviations below it
+    # from the expected number of equal minima, then from six standard deviations below it
     p = percent / 100
     expected = len(FACTORS) * p
-    least = expected - 4 * np.sqrt(expected * (1 - p))
+    least = expected - 6 * np.sqrt(expected * (1 - p))
     links, rows = [], range(len(ids) - 1)
     for low, high in ((expected, np.inf), (least, expected)):
         unsure = []

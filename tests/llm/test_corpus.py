@@ -179,6 +179,13 @@ def test_crowded_regions_are_not_compared_part_by_part(spark, monkeypatch):
     assert compared.value < 4 * len(found)
 
 
+def test_links_with_few_equal_minima_are_confirmed():
+    shingles = np.arange(100, dtype=np.uint64)
+    signatures = np.zeros((2, 96), np.uint32)
+    signatures[1, 62:] = 1  # about 82 of 96 are equal at 85 percent, five standard deviations more
+    assert near_dedup.confirmed_links(np.array([1, 2]), np.array([1, 2]), [shingles, shingles[:86]], signatures, 85) == [(1, 2)]
+
+
 def test_connected_components(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(rng.randint(100, 300), rng.randint(100, 300)) for _ in range(120)] + [(7, 7)]
