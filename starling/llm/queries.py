@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.llm import (
-    archives, encoding, exact_dedup, language, language_model, main_text, near_dedup, packing, quality, substring_dedup)
+    archives, contamination, encoding, exact_dedup, language, language_model, main_text, near_dedup, packing, quality,
+    ranked_search, substring_dedup)
 
 END_ID = 1
 
@@ -70,3 +72,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encoding.encode_documents(_read(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best-matching documents for every benchmark item."""
+    return ranked_search.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, how much of them, and of which items."""
+    found = contamination.find_contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
