@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import ids, products, profile
+from starling.operators import ids, months, products, profile
 from starling.operators import ratings as ops
 from starling.session import checkpoint, work_path
 from starling.sources.ratings import read_raw_ratings_csv, read_split_csv, write_split_csv
@@ -101,6 +101,10 @@ def products_rated_together(spark: SparkSession, tables: str) -> DataFrame:
     return products.products_rated_together(_clean(spark, tables))
 
 
+def reviewer_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return months.reviewer_retention(_clean(spark, tables))
+
+
 def activity_report_job(raw: DataFrame, output: str) -> DataFrame:
     """Chart data of reviewer activity: the distribution and both density histograms.
 
@@ -434,3 +438,27 @@ SELECT 'distribution' AS chart, n_ratings AS x, n_users AS count,
        NULL::DOUBLE AS bin_lo, NULL::DOUBLE AS bin_hi, NULL::DOUBLE AS density FROM dist
 UNION ALL
 SELECT variant, bin, count, bin_lo, bin_hi, density FROM ({ACTIVITY_HISTOGRAM_SQL.replace(f"WITH {_CLEAN_CTE},", "WITH ", 1)})"""
+
+_MONTHS_CTE = f"""{_CLEAN_CTE},
+dated AS (
+  SELECT user_id, item_id, date_trunc('month', make_timestamp(ts * 1000000))::DATE AS month
+  FROM clean WHERE ts > 0 AND ts < 253402300800)"""
+
+# Reviewers of each first month who rate again in later months.
+REVIEWER_RETENTION_SQL = f"""WITH {_MONTHS_CTE},
+seen AS (SELECT DISTINCT user_id, month FROM dated),
+joined AS (SELECT user_id, min(month) AS cohort FROM seen GROUP BY user_id),
+sizes AS (SELECT cohort, count(*)::BIGINT AS n_cohort FROM joined GROUP BY cohort),
+later AS (
+  SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_later, count(*)::BIGINT AS n_active
+  FROM seen JOIN joined USING (user_id) GROUP BY ALL)
+SELECT cohort, months_later, n_active, n_cohort, n_active / n_cohort AS rate FROM later JOIN sizes USING (cohort)"""
+
+# Each month's ten products with the most reviewers, with their ranks in the month before.
+MONTHLY_CHART_SQL = f"""WITH {_MONTHS_CTE},
+counts AS (SELECT month, item_id, count(DISTINCT user_id)::BIGINT AS n_users FROM dated GROUP BY month, item_id),
+chart AS (
+  SELECT *, (row_number() OVER (PARTITION BY month ORDER BY n_users DESC, item_id))::INTEGER AS rank
+  FROM counts QUALIFY rank <= 10)
+SELECT c.month, c.rank, c.item_id, c.n_users, p.rank AS previous_rank
+FROM chart c LEFT JOIN chart p ON p.item_id = c.item_id AND p.month = (c.month - INTERVAL 1 MONTH)::DATE"""

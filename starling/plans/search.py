@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import search as ops
-from starling.operators.terms import QUERY_PREFIX, STOPWORDS_FILE, query_terms, stop_words, term_file_terms
+from starling.operators.postings import search_index, store_index
+from starling.operators.terms import STOPWORDS_FILE, all_queries, query_terms, stop_words, term_file_terms
 from starling.session import checkpoint, work_path
 from starling.sources.results import write_csv_rows
 from starling.sources.reviews import read_reviews_json
@@ -96,13 +97,9 @@ def review_search_top20(spark: SparkSession, tables: str, query_file: str = DEFA
 
 def batch_search_all_queries(spark: SparkSession, tables: str) -> DataFrame:
     """Every query file ranked against one shared normalised review index."""
-    terms = _terms(spark, tables)
-    queries = (terms.where(F.col("file").startswith(QUERY_PREFIX))
-               .select(F.col("file").alias("query_file"), "term"))
-    # the search reads the index twice; stored, it is built once
     index = work_path(spark, "review_index")
-    tf_idf_normalized(spark, tables).write.parquet(index)
-    return ops.batch_search(spark.read.parquet(index), queries, ops.DEFAULT_K)
+    store_index(tf_idf_normalized(spark, tables), index)
+    return search_index(spark, index, all_queries(_terms(spark, tables)))
 
 
 # Stop words and query of the shared-documents search.

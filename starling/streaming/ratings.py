@@ -10,6 +10,7 @@ from starling.operators import ratings as ops
 from starling.streaming.files import (
     BATCH_COLUMN, DEFAULT_MAX_FILES, rating_file_stream, read_batches, run, write_batch,
 )
+from starling.streaming.keyed import KeyedTable, bucket_of
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("item_id", T.StringType()),
@@ -18,11 +19,7 @@ CLEAN_SCHEMA = T.StructType([
 ])
 QUARANTINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
                                   ["user_id", "item_id", "rating", "ts", "src_file", "reason"]])
-BEST_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("item_id", T.StringType()),
-    T.StructField("best", T.StructType([T.StructField("ts", T.LongType()),
-                                        T.StructField("rating", T.DoubleType())])),
-])
+RATING_SCHEMA = "user_id string, item_id string, rating double, ts bigint"
 
 
 def _validated_batch(batch: DataFrame, quarantine_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -58,29 +55,25 @@ def upsert_ratings(spark: SparkSession, input_dir: str, table_dir: str, quaranti
     """Merge arriving export files into a table keyed by (user_id, item_id).
 
     A row replaces the stored one only when its ts is greater, or equal with a
-    greater rating. That rule is a maximum over (ts, rating), so each batch is
-    reduced to its best row per key (a partial aggregate) and written to its own
-    partition; the keyed table is the maximum over all partitions. Arrival order,
-    late files, restarts and re-delivered files therefore cannot change it.
+    greater rating. That rule is a maximum over (ts, rating), so arrival order, late
+    files, restarts and re-delivered files can't change the table. Each batch rewrites the
+    buckets that its keys fall into.
     """
+    table = _rating_table(spark, table_dir)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         clean, tagged = _validated_batch(batch, quarantine_dir, batch_id)
-        best = clean.groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating")).alias("best"))
-        write_batch(best, table_dir, batch_id)
+        table.merge(batch_id, clean.drop("src_file"), ops.latest_rating_per_pair)
         tagged.unpersist()
 
     writer = rating_file_stream(spark, input_dir, max_files).writeStream.foreachBatch(process)
     return run(writer, checkpoint_dir, available_now)
 
 
-def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed table: one row per (user_id, item_id) with its latest rating and ts."""
-    merged = (read_batches(spark, table_dir, BEST_SCHEMA)
-              .groupBy("user_id", "item_id").agg(F.max("best").alias("best")))
-    return merged.select("user_id", "item_id", "best.rating", "best.ts")
+def _rating_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, RATING_SCHEMA, bucket_of("user_id", "item_id"))
 
 
-def compact_ratings(spark: SparkSession, table_dir: str, output: str) -> DataFrame:
-    """Write the merged keyed table to ``output`` (for readers that want one row per key on disk)."""
-    current_ratings(spark, table_dir).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed table: one row per (user_id, item_id) with its latest rating and ts."""
+    return _rating_table(spark, table_dir).read()

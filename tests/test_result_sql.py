@@ -37,6 +37,7 @@ CASES = [
     (ratings.user_history, ratings.USER_HISTORY_SQL),
     (ratings.item_history, ratings.ITEM_HISTORY_SQL),
     (ratings.products_rated_together, ratings.PRODUCTS_RATED_TOGETHER_SQL),
+    (ratings.reviewer_retention, ratings.REVIEWER_RETENTION_SQL),
     (ratings.active_user_ratings, ratings.ACTIVE_USER_RATINGS_SQL),
     (ratings.active_users_and_items, ratings.ACTIVE_USERS_AND_ITEMS_SQL),
     (ratings.latest_rating_per_pair, ratings.LATEST_RATING_PER_PAIR_SQL),
