@@ -6,7 +6,7 @@
     python -m starling.cli validate-ratings INPUT OUTPUT
     python -m starling.cli activity-report INPUT OUTPUT
     python -m starling.cli prepare-ratings INPUT OUTPUT [--seed 42] [--split random|latest]
-    python -m starling.cli als-conversion PREPARED MODEL [--seed 42]
+    python -m starling.cli als-conversion PREPARED MODEL [--seed 42] [--blocks N]
     python -m starling.cli publish-recommendations INPUT OUTPUT [--k 10]
     python -m starling.cli evaluate-stored LISTS TABLES
     python -m starling.cli ingest-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     al.add_argument("prepared")
     al.add_argument("model")
     al.add_argument("--seed", type=int, default=42)
+    al.add_argument("--blocks", type=int, help="blocks of users and of items; by default from the number of ratings")
     sw = sub.add_parser("als-sweep")
     sw.add_argument("prepared")
     sl = sub.add_parser("als-stored-lists")
@@ -101,7 +102,7 @@ def main(argv: list[str] | None = None) -> None:
     elif c == "prepare-ratings":
         ratings.prepare_ratings_files(spark, args.input, args.output, args.seed, args.split)
     elif c == "als-conversion":
-        recommend.conversion_files(spark, args.prepared, args.model, args.seed).show()
+        recommend.conversion_files(spark, args.prepared, args.model, args.seed, args.blocks).show()
     elif c == "als-sweep":
         recommend.sweep_job(spark, args.prepared).show()
     elif c == "als-stored-lists":
