@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.operators.positions import with_positions
 from starling.operators.sizing import broadcast_if_small, splittable
 from starling.session import checkpoint
 
@@ -12,38 +13,38 @@ from starling.session import checkpoint
 def item_history(clean: DataFrame) -> DataFrame:
     """``item_id, pos, user_id, rating, ts``: every row with its position in its product's history.
 
-    Newest first, then by user_id and rating. One product can hold a large share of all
-    rows, so no task ranks a whole product: the rows are range-partitioned in their final
-    order, and a row's position is its place in the partition plus the product's rows in
-    earlier partitions.
+    Newest first, then by user_id and rating.
     """
-    order = [F.col("item_id"), F.col("ts").desc(), F.col("user_id"), F.col("rating")]
-    # stored, so that the sampled range bounds stay the same for both uses
-    ranged = checkpoint(clean.select("item_id", "user_id", "rating", "ts")
-                        .repartitionByRange(*order).sortWithinPartitions(*order)
-                        .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id()))
-    pieces = ranged.groupBy("item_id", "part").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
-    earlier = Window.partitionBy("item_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = pieces.select("item_id", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return (ranged.join(broadcast_if_small(before), ["item_id", "part"])
-            .select("item_id", (F.col("at") + F.col("shift") + 1).alias("pos"), "user_id", "rating", "ts"))
-
-
-def products_rated_together(clean: DataFrame, n: int = 10, least: int = 2) -> DataFrame:
+    placed = with_positions(clean.select("item_id", "user_id", "rating", "ts"), "item_id", F.col("ts").desc(), F.col("user_id"), F.col("rating"))
+    return placed.select("item_id", "pos", "user_id", "rating", "ts")
+
+
+def products_rated_together(clean: DataFrame, n: int = 10, least: int = 2, apart: int = 8) -> DataFrame:
     """``item_id, rank, other_item_id, n_shared``: the ``n`` products sharing most reviewers with each.
 
-    Only products with at least ``least`` reviewers can share so many, so the others leave
-    before the join. Each pair is counted once, in one direction. The join's rows grow with
-    the square of a reviewer's products; both of its sides have their own shuffle, so
-    adaptive execution splits very active reviewers over many tasks.
+    Only products with at least ``least`` reviewers can share so many, so the others leave first. The
+    rows of the join of reviewers' products grow with the square of a reviewer's products, so the ``apart`` most active
+    reviewers stay out of it. Each product has a bit for each of them instead: the common bits of
+    two products complete their count.
     """
     rated = clean.select("user_id", "item_id").distinct()
     shareable = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
     rated = checkpoint(rated.join(splittable(shareable.select("item_id")), "item_id", "left_semi"))
-    others = rated.select("user_id", F.col("item_id").alias("other_item_id"))
-    shared = (rated.join(others, "user_id").where(F.col("item_id") < F.col("other_item_id"))
-              .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("n_shared"))
-              .where(F.col("n_shared") >= least))
+    activity = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    most_active = [r.user_id for r in activity.orderBy(F.desc("n"), "user_id").limit(apart).collect()]
+    bits = F.broadcast(rated.sparkSession.createDataFrame([(u, 1 << i) for i, u in enumerate(most_active)], "user_id string, bit int"))
+    marks = checkpoint(rated.join(bits, "user_id").groupBy("item_id").agg(F.sum("bit").cast("int").alias("mark")))
+
+    others = rated.join(bits, "user_id", "left_anti").join(splittable(marks), "item_id", "left").fillna(0, "mark")
+    pairs = (others.join(others.select("user_id", F.col("item_id").alias("other_item_id"), F.col("mark").alias("other_mark")), "user_id")
+             .where(F.col("item_id") < F.col("other_item_id"))
+             .select("item_id", "other_item_id", "mark", "other_mark", F.lit(1).alias("shared")))
+    columns = "item_id", "other_item_id", "mark", "other_mark"
+    # a pair without another reviewer counts its common bits only, so each product needs its best such pairs alone
+    counted = (pairs.unionByName(_best_by_mark(marks, n).withColumn("shared", F.lit(0)))
+               .groupBy(*columns).agg(F.sum("shared").alias("shared")))
+    n_shared = F.col("shared") + F.bit_count(F.col("mark").bitwiseAND(F.col("other_mark")))
+    shared = counted.select("item_id", "other_item_id", n_shared.alias("n_shared")).where(F.col("n_shared") >= least)
     directions = F.array(F.struct(F.col("item_id").alias("a"), F.col("other_item_id").alias("b")),
                          F.struct(F.col("other_item_id").alias("a"), F.col("item_id").alias("b")))
     both = (shared.select(F.explode(directions).alias("pair"), "n_shared")
@@ -51,3 +52,22 @@ def products_rated_together(clean: DataFrame, n: int = 10, least: int = 2) -> Da
     best = Window.partitionBy("item_id").orderBy(F.desc("n_shared"), "other_item_id")
     return (both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("item_id", "rank", "other_item_id", "n_shared"))
+
+
+def _best_by_mark(marks: DataFrame, n: int) -> DataFrame:
+    """Each marked product's ``n`` others with the most common bits, ties by id, the smaller id of a pair first.
+
+    Products with the same mark have the same best others but for themselves, so ``n + 1`` are found
+    for each mark, among the ``n + 1`` smallest ids of every mark: a few hundred marks at most.
+    """
+    by_id = Window.partitionBy("other_mark").orderBy("other_item_id")
+    first = (marks.select(F.col("item_id").alias("other_item_id"), F.col("mark").alias("other_mark"))
+             .withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= n + 1).drop("place"))
+    common = F.bit_count(F.col("mark").bitwiseAND(F.col("other_mark")))
+    by_common = Window.partitionBy("mark").orderBy(F.desc(common), "other_item_id")
+    lists = (marks.select("mark").distinct().join(F.broadcast(first), common > 0)
+             .withColumn("place", F.row_number().over(by_common)).where(F.col("place") <= n + 1).drop("place"))
+    found = marks.join(F.broadcast(lists), "mark").where(F.col("item_id") != F.col("other_item_id"))
+    swap = F.col("item_id") > F.col("other_item_id")
+    return found.select(*(F.when(swap, F.col(b)).otherwise(F.col(a)).alias(a) for a, b in (
+        ("item_id", "other_item_id"), ("other_item_id", "item_id"), ("mark", "other_mark"), ("other_mark", "mark")))).distinct()

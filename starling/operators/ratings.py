@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.sizing import splittable, spread
-from starling.session import checkpoint
 from starling.functions.hashing import split_hash
 from starling.functions.validation import rating_value, rejection_reason, ts_value
+from starling.operators.positions import with_positions
+from starling.operators.sizing import splittable, spread
+from starling.session import checkpoint, work_path
+from starling.sources import folders
 
 RAW_COLUMNS = ["user_id", "item_id", "rating", "ts", "src_file"]
 CLEAN_COLUMNS = ["user_id", "item_id", "rating", "ts", "src_file"]
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 DEFAULT_SEED = 42
 TEST_THRESHOLD = 0.9
+# Parts of the links between users and items that the core filter reads one by one.
+LINK_BUCKETS = 64
 
 
 # ---------------------------------------------------------------- validation
@@ -82,30 +86,52 @@ def active_users_and_items(clean: DataFrame, min_user: int = 2, min_item: int =
 def iterative_core_filter(clean: DataFrame, min_user: int = 2, min_item: int = 2) -> DataFrame:
     """The largest subset in which every user and item has enough rows (a 2-core).
 
-    Works on distinct (user, item) pairs weighted by their row count, so repeated
-    rows are pruned together. Each round recounts both sides on the survivors and
-    drops pairs under either threshold; the pair table is checkpointed every round,
-    which keeps lineage flat and survives executor loss. Every round but the last
-    removes pairs, so the loop ends by itself; the survivors are then semi-joined back to the full rows.
+    Most rows leave in one pass over all of them. From then on only what a removal touches is
+    looked at: a user or item that goes takes its rows from those it shares rows with, which may
+    then have too few. Their links are stored by key, so that a round reads the buckets of the keys that
+    the last round removed, and rows are counted down instead of counted again.
     """
-    pairs = checkpoint(clean.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w")))
-    size = pairs.count()
+    rows = checkpoint(active_users_and_items(clean, min_user, min_item))
+    gone = checkpoint(_keys_that_go(rows, min_user, min_item))
+    for column, is_user in (("user_id", True), ("item_id", False)):
+        keys = gone.where(F.col("is_user") == is_user).select(F.col("key").alias(column))
+        rows = rows.join(splittable(keys), column, "left_anti")
+    return rows.select(*RATING_COLUMNS)
+
+
+def _keys_that_go(rows: DataFrame, min_user: int, min_item: int) -> DataFrame:
+    """``is_user, key`` of users and items that have too few rows once all others with too few are gone."""
+    spark = rows.sparkSession
+    pairs = rows.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("w"))
+    users = pairs.groupBy("user_id").agg(F.sum("w").alias("n_user"))
+    items = pairs.groupBy("item_id").agg(F.sum("w").alias("n_item"))
+    sized = pairs.join(splittable(users), "user_id").join(splittable(items), "item_id")
+    ends = F.array(*(F.struct(F.lit(is_user).alias("is_user"), F.col(key).alias("key"), F.col(n).alias("n"), F.col(other).alias("other"),
+                              F.col(n_other).alias("n_other"), "w")
+                     for is_user, key, n, other, n_other in ((True, "user_id", "n_user", "item_id", "n_item"),
+                                                             (False, "item_id", "n_item", "user_id", "n_user"))))
+    bucket = F.pmod(F.xxhash64("is_user", "key"), F.lit(LINK_BUCKETS)).cast("int")
+    path = work_path(spark, "links")
+    links = sized.select(F.explode(ends).alias("end")).select("end.*").withColumn("bucket", bucket)
+    links.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    links = spark.read.schema(links.schema).parquet(path)
+
+    least = F.when(F.col("is_user"), min_user).otherwise(min_item)
+    # users and items that have lost rows, or have too few from the start
+    state = checkpoint(links.where(F.col("n") < least).select("is_user", "key", "n", F.lit(0).cast("long").alias("lost"), F.lit(False).alias("gone")).distinct())
     while True:
-        # the under-threshold sets shrink quickly after the first round, so the
-        # anti-joins soon run against small tables that can be broadcast
-        weak_users = (pairs.groupBy("user_id").agg(F.sum("w").alias("nu"))
-                      .where(F.col("nu") < min_user).select("user_id"))
-        weak_items = (pairs.groupBy("item_id").agg(F.sum("w").alias("ni"))
-                      .where(F.col("ni") < min_item).select("item_id"))
-        kept = checkpoint(pairs.join(splittable(weak_users), "user_id", "left_anti")
-                          .join(splittable(weak_items), "item_id", "left_anti"))
-        kept_size = kept.count()
-        pairs = kept
-        if kept_size == size:
+        goes = ~F.col("gone") & (F.col("n") - F.col("lost") < least)
+        going = state.where(goes).select("is_user", "key")
+        buckets = [r[0] for r in going.select(bucket).distinct().collect()]
+        if not buckets:
             break
-        size = kept_size
-    return clean.join(pairs.select("user_id", "item_id"), ["user_id", "item_id"], "left_semi") \
-        .select(*RATING_COLUMNS)
+        taken = (links.where(F.col("bucket").isin(buckets)).join(going, ["is_user", "key"], "left_semi")
+                 .select((~F.col("is_user")).alias("is_user"), F.col("other").alias("key"), F.col("n_other").alias("n"),
+                         F.col("w").alias("lost"), F.lit(False).alias("gone")))
+        state = checkpoint(state.withColumn("gone", F.col("gone") | goes).unionByName(taken)
+                           .groupBy("is_user", "key").agg(F.max("n").alias("n"), F.sum("lost").alias("lost"), F.max("gone").alias("gone")))
+    folders.delete(spark, path)
+    return state.where("gone").select("is_user", "key")
 
 
 def latest_rating_per_pair(clean: DataFrame) -> DataFrame:
@@ -158,13 +184,10 @@ def test_user_train_rows(split: DataFrame) -> DataFrame:
 def latest_holdout(ratings: DataFrame, one_in: int = 10) -> DataFrame:
     """Each user's newest floor(n / one_in) rows: ``user_id, item_id, rating``.
 
-    Rows are ordered by ts descending, then item_id, then rating ascending. The cut
-    is found without ordering a user's rows in one task: rows are first counted
-    per (user, ts) -- a partial aggregate bounded by the number of distinct times
-    -- to find the boundary day, every row newer than it is taken, and only the
-    boundary day's rows, collapsed to distinct (item, rating) with multiplicities,
-    are ordered to take the remainder. Identical rows are taken as many times as
-    the cut requires.
+    Rows are ordered by ts descending, then item_id, then rating ascending. No task orders a
+    user's rows: rows are first counted per (user, ts) -- a partial aggregate bounded by the number of
+    distinct times -- to find the boundary day, every row newer than it is taken, and the
+    boundary day's rows get their positions from range partitions.
     """
     r = ratings.select("user_id", "item_id", "rating", "ts")
     per_ts = r.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("c"))
@@ -175,21 +198,15 @@ def latest_holdout(ratings: DataFrame, one_in: int = 10) -> DataFrame:
               .withColumn("take", F.floor("take"))
               .withColumn("before", F.coalesce(F.sum("c").over(newer), F.lit(0))))
     # the day on which the cut falls: rows before it are fewer than take, with it enough
-    cut = (per_ts.where((F.col("before") < F.col("take")) & (F.col("before") + F.col("c") >= F.col("take")))
-           .select(F.col("user_id").alias("cut_user"), F.col("ts").alias("cut_ts"),
-                   (F.col("take") - F.col("before")).alias("need")))
-    with_cut = r.join(splittable(cut), F.col("user_id") == F.col("cut_user"))
-    newer_rows = with_cut.where(F.col("ts") > F.col("cut_ts")).select("user_id", "item_id", "rating")
-    boundary = (with_cut.where(F.col("ts") == F.col("cut_ts"))
-                .groupBy("user_id", "item_id", "rating", "need").agg(F.count(F.lit(1)).alias("m")))
-    within = Window.partitionBy("user_id").orderBy("item_id", "rating") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    boundary = (boundary.withColumn("before", F.coalesce(F.sum("m").over(within), F.lit(0)))
-                .withColumn("n_take", F.least(F.col("m"), F.col("need") - F.col("before")))
-                .where(F.col("n_take") > 0))
-    boundary_rows = boundary.select(
-        "user_id", "item_id", F.explode(F.array_repeat(F.col("rating"), F.col("n_take").cast("int"))).alias("rating"))
-    return newer_rows.unionByName(boundary_rows)
+    need = F.col("take") - F.col("before")
+    cut = (per_ts.where((need > 0) & (F.col("c") >= need))
+           .select(F.col("user_id").alias("cut_user"), F.col("ts").alias("cut_ts"), F.when(F.col("c") > need, need).alias("need")))
+    newest = checkpoint(r.join(splittable(cut), F.col("user_id") == F.col("cut_user")).where(F.col("ts") >= F.col("cut_ts")))
+    # most boundary days are taken whole; only the others are put in order
+    partly = (F.col("ts") == F.col("cut_ts")) & F.col("need").isNotNull()
+    placed = with_positions(newest.where(partly).select("user_id", "item_id", "rating", "need"), "user_id", F.col("item_id"), F.col("rating"))
+    return (newest.where(~partly).select("user_id", "item_id", "rating")
+            .unionByName(placed.where(F.col("pos") <= F.col("need")).select("user_id", "item_id", "rating")))
 
 
 def training_remainder(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
