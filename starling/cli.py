@@ -3,6 +3,8 @@
     python -m starling.cli word-count INPUT OUTPUT [--mode space|word]
     python -m starling.cli initial-letters INPUT OUTPUT
     python -m starling.cli search REVIEWS STOPWORDS QUERY OUTPUT [--k 20]
+    python -m starling.cli index-reviews REVIEWS STOPWORDS INDEX
+    python -m starling.cli search-index INDEX QUERIES OUTPUT [--k 20]
     python -m starling.cli validate-ratings INPUT OUTPUT
     python -m starling.cli activity-report INPUT OUTPUT
     python -m starling.cli prepare-ratings INPUT OUTPUT [--seed 42] [--split random|latest]
@@ -11,6 +13,8 @@
     python -m starling.cli evaluate-stored LISTS TABLES
     python -m starling.cli ingest-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
     python -m starling.cli upsert-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
+    python -m starling.cli chart-stream  INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
+    python -m starling.cli search-stream REVIEWS TERMS INDEX CHECKPOINT [--keep-running]
     python -m starling.cli user-activity-stream INPUT TABLE CHECKPOINT [--keep-running]
     python -m starling.cli word-count-stream INPUT TABLE CHECKPOINT [--mode word|space] [--keep-running]
 
@@ -40,6 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("reviews", "stopwords", "query", "output"):
         s.add_argument(name)
     s.add_argument("--k", type=int, default=20)
+    ix = sub.add_parser("index-reviews")
+    for name in ("reviews", "stopwords", "index"):
+        ix.add_argument(name)
+    si = sub.add_parser("search-index")
+    for name in ("index", "queries", "output"):
+        si.add_argument(name)
+    si.add_argument("--k", type=int, default=20)
     for name in ("validate-ratings", "activity-report"):
         c = sub.add_parser(name)
         c.add_argument("input")
@@ -66,7 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     ev = sub.add_parser("evaluate-stored")
     ev.add_argument("lists")
     ev.add_argument("tables")
-    for name in ("ingest-stream", "upsert-stream"):
+    ss = sub.add_parser("search-stream")
+    for name in ("reviews", "terms", "index", "checkpoint"):
+        ss.add_argument(name, help="folder with stopwords.txt and queries/" if name == "terms" else None)
+    ss.add_argument("--keep-running", action="store_true")
+    for name in ("ingest-stream", "upsert-stream", "chart-stream"):
         st = sub.add_parser(name)
         for arg in ("input", "table", "quarantine", "checkpoint"):
             st.add_argument(arg)
@@ -85,8 +100,11 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"starling-{args.command}")
     from starling.plans import evaluation, ratings, recommend, search, text
+    from starling.sources.text import read_term_files
+    from starling.streaming import charts
     from starling.streaming import counts as count_streams
     from starling.streaming import ratings as streams
+    from starling.streaming import search as search_streams
 
     c = args.command
     if c == "word-count":
@@ -95,6 +113,10 @@ def main(argv: list[str] | None = None) -> None:
         text.initial_letter_count_files(spark, args.input, args.output)
     elif c == "search":
         search.review_search_files(spark, args.reviews, args.stopwords, args.query, args.output, args.k).show(args.k)
+    elif c == "index-reviews":
+        search.index_reviews_files(spark, args.reviews, args.stopwords, args.index)
+    elif c == "search-index":
+        search.search_index_files(spark, args.index, args.queries, args.output, args.k).show(args.k)
     elif c == "validate-ratings":
         ratings.validate_files(spark, args.input, args.output)
     elif c == "activity-report":
@@ -111,8 +133,14 @@ def main(argv: list[str] | None = None) -> None:
         recommend.publish_files(spark, args.input, args.output, args.k)
     elif c == "evaluate-stored":
         evaluation.stored_recs_conversion_files(spark, args.lists, args.tables).show()
-    elif c in ("ingest-stream", "upsert-stream"):
-        job = streams.ingest_ratings if c == "ingest-stream" else streams.upsert_ratings
+    elif c == "search-stream":
+        files = read_term_files(spark, [f"{args.terms}/stopwords.txt", f"{args.terms}/queries"], base=args.terms)
+        query = search_streams.index_reviews(spark, args.reviews, files, args.index, args.checkpoint,
+                                             available_now=not args.keep_running)
+        if args.keep_running:
+            query.awaitTermination()
+    elif c in ("ingest-stream", "upsert-stream", "chart-stream"):
+        job = {"ingest-stream": streams.ingest_ratings, "upsert-stream": streams.upsert_ratings, "chart-stream": charts.chart_ratings}[c]
         query = job(spark, args.input, args.table, args.quarantine, args.checkpoint,
                     available_now=not args.keep_running)
         if args.keep_running:

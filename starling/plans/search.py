@@ -37,6 +37,25 @@ def review_search_files(spark: SparkSession, reviews_path: str, stopwords_path:
                              output, "query", k)
 
 
+def index_reviews_job(reviews: DataFrame, stop: DataFrame, index: str) -> None:
+    """Store the normalised search index of review records by term, for many searches later on."""
+    weights, _ = ops.build_index(ops.reviews_to_documents(reviews), stop)
+    store_index(ops.l2_normalize(weights), index)
+
+
+def index_reviews_files(spark: SparkSession, reviews_path: str, stopwords_path: str, index: str) -> None:
+    """Entry point: JSON reviews and a stop-word file -> a stored index."""
+    stop = term_file_terms(read_term_files(spark, stopwords_path)).select("term")
+    index_reviews_job(read_reviews_json(spark, reviews_path), stop, index)
+
+
+def search_index_files(spark: SparkSession, index: str, queries_path: str, output: str, k: int = ops.DEFAULT_K) -> DataFrame:
+    """Entry point: a stored index and a folder of query files -> their top k as Parquet under ``output``."""
+    queries = term_file_terms(read_term_files(spark, queries_path)).select(F.col("file").alias("query_file"), "term")
+    search_index(spark, index, queries, k).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 # --- queries over a folder of tables ------------------------------------------------------
 
 def _terms(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,8 +116,16 @@ def review_search_top20(spark: SparkSession, tables: str, query_file: str = DEFA
 
 def batch_search_all_queries(spark: SparkSession, tables: str) -> DataFrame:
     """Every query file ranked against one shared normalised review index."""
+    # the search reads the index twice; stored, it is built once
     index = work_path(spark, "review_index")
-    store_index(tf_idf_normalized(spark, tables), index)
+    tf_idf_normalized(spark, tables).write.parquet(index)
+    return ops.batch_search(spark.read.parquet(index), all_queries(_terms(spark, tables)))
+
+
+def search_stored_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Every query file answered from an index that is stored by term, of which only the queries' terms are read."""
+    index = work_path(spark, "review_postings")
+    index_reviews_job(read_table(spark, tables, "reviews"), stop_words(_terms(spark, tables)), index)
     return search_index(spark, index, all_queries(_terms(spark, tables)))
 
 

@@ -62,3 +62,21 @@ def test_word_count_stream_entry_point(spark, scratch):
     from starling.streaming.counts import current_word_counts
     got = {r.word: r["count"] for r in current_word_counts(spark, f"{scratch}/table").collect()}
     assert got == {"x": 2, "y": 2, "z": 1}
+
+
+def test_search_indexes(spark, scratch):
+    reviews = [{"reviewer_id": "A", "asin": "1", "review_text": "apple apple pie", "summary": "good"},
+               {"reviewer_id": "B", "asin": "2", "review_text": "pear", "summary": None},
+               {"reviewer_id": "C", "asin": "3", "review_text": "the apple", "summary": "tart"}]
+    _write(f"{scratch}/reviews/part.json", [json.dumps(r) for r in reviews])
+    _write(f"{scratch}/terms/stopwords.txt", ["the, a"])
+    _write(f"{scratch}/terms/queries/q1.txt", ["Apple"])
+    _write(f"{scratch}/terms/queries/q2.txt", ["pear pie"])
+    cli.main(["index-reviews", f"{scratch}/reviews", f"{scratch}/terms/stopwords.txt", f"{scratch}/index"])
+    cli.main(["search-index", f"{scratch}/index", f"{scratch}/terms/queries", f"{scratch}/out", "--k", "2"])
+    stored = {(r.query_file, r["rank"]): (r.doc_id, round(r.score, 9)) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert [stored["q1.txt", 1][0], stored["q1.txt", 2][0], stored["q2.txt", 1][0]] == ["C-3", "A-1", "B-2"]
+    cli.main(["search-stream", f"{scratch}/reviews", f"{scratch}/terms", f"{scratch}/live", f"{scratch}/cp"])
+    from starling.streaming.search import answers_after
+    live = {(r.query_file, r["rank"]): (r.doc_id, round(r.score, 9)) for r in answers_after(spark, f"{scratch}/live").collect()}
+    assert {k: live[f"queries/{k[0]}", k[1]] for k in stored} == stored

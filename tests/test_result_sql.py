@@ -24,6 +24,7 @@ CASES = [
     (search.review_search_top20, search.REVIEW_SEARCH_TOP20_SQL),
     (search.batch_search_all_queries, search.BATCH_SEARCH_ALL_QUERIES_SQL),
     (search.search_shared_documents, search.SEARCH_SHARED_DOCUMENTS_SQL),
+    (search.search_stored_index, search.BATCH_SEARCH_ALL_QUERIES_SQL),
     (ratings.raw_ratings_validate, ratings.RAW_RATINGS_VALIDATE_SQL),
     (ratings.ratings_quarantine, ratings.RATINGS_QUARANTINE_SQL),
     (ratings.ratings_profile, ratings.RATINGS_PROFILE_SQL),
