@@ -7,7 +7,6 @@ its letters. It is trained here with numpy by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,13 +19,17 @@ from starling.llm.encoding import slices
 
 WINDOW = 64
 UNITS = 8
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 RESULT = "doc_id long, held_out boolean, lang_pred string, score double"
 # Bytes that count for a document: ASCII letters and all parts of other characters.
 IS_LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter of any script; numbers such as ½ and Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 @dataclass
 class Network:
     """Weights, with one column per window wherever states are computed.
@@ -151,7 +154,7 @@ def as_matrix(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def classify(net: Network, texts: list[str], most_windows: int = 1024) -> Iterator[tuple[str, float]]:
     """Language and its probability for each whole text; ``und`` and 0 without letters."""
-    coded = [t.lower().encode() if LETTER.search(t) else b"" for t in texts]
+    coded = [t.lower().encode() if has_letter(t) else b"" for t in texts]
     counts = [-(-len(c) // WINDOW) for c in coded]
     data = np.frombuffer(b"".join(c.ljust(n * WINDOW, b"\0") for c, n in zip(coded, counts)), np.uint8).reshape(-1, WINDOW)
     ends = np.cumsum(counts)
@@ -198,7 +201,7 @@ def training_windows(docs: DataFrame, per_language: int = 400, per_document: int
         for batch in batches:
             out = []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                coded = text.lower().encode() if LETTER.search(text) else b""
+                coded = text.lower().encode() if has_letter(text) else b""
                 starts = np.linspace(0, max(0, len(coded) - WINDOW), per_document).astype(int)
                 out += [(lang, coded[s:s + WINDOW]) for s in sorted(set(starts.tolist())) if coded]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in out], pa.string()),

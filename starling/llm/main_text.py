@@ -40,15 +40,23 @@ address article aside blockquote body caption center dd details dialog dir div d
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th
 thead tr ul
 """.split())
+# An element whose end tag can be left out ends where one of these begins in the same list or table.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr"), "tr": ("tr",),
+            "option": ("option",)}
+KEEP_OPEN = frozenset("ul ol menu dir dl table".split())
+# Controls in the middle of a text, which is one block without them.
+CONTROLS = frozenset("button label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id and role attributes, that hold what surrounds an article.
-AROUND = frozenset("nav footer aside menu dialog button".split())
+AROUND = frozenset("nav footer aside menu dialog".split())
 AROUND_NAMES = frozenset("""
-ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies
-disqus footer form login menu nav navbar navigation newsletter notice pagination popup promo related search share
+ad ads advert advertisement banner breadcrumb breadcrumbs comment commentarea commentform commentlist comments
+complementary contentinfo cookie cookies disqus footer form login menu nav navbar navigation newsletter notice pagination popup promo related search share
 sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
-COMMENTS = frozenset("comment comments disqus".split())
+COMMENTS = frozenset("comment commentarea commentform commentlist comments disqus".split())
+# Whole names of a page's header; an article's own header has names like entry-header.
+HEADERS = frozenset("header masthead page-header pageheader site-header siteheader".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")
@@ -81,8 +89,11 @@ class Block:
         return " ".join("".join(self.text).split())
 
 
-def _limit(name: str, attributes: str) -> float | None:
-    """The share of the main article's text up to which an element's names make it surroundings."""
+def _limit(name: str, attributes: str, article: int) -> float | None:
+    """The share of the main article's text up to which an element's names make it surroundings.
+
+    ``article`` is the number of the article that the element stands in, or 0.
+    """
     if name in ("html", "body", "main"):
         return None
     values = [(m[1] or m[2] or m[3] or "").lower() for m in NAMED.finditer(attributes)]
@@ -90,20 +101,37 @@ def _limit(name: str, attributes: str) -> float | None:
         named = {w for v in values for w in v.split()} & COMMENTS
     else:
         named = {w for v in values for w in re.split(r"[\s_-]+", v)} & AROUND_NAMES
+        if not article:
+            named |= {w for v in values for w in v.split()} & HEADERS
     if named & COMMENTS:
         return MOST_TEXT_OF_COMMENTS
     return MOST_TEXT if named or name == "form" else None
 
 
+def _ended(stack: list[tuple[str, Block]], name: str, closing: bool) -> int:
+    """The place, from 1, of the outermost open element that a tag ends, or 0."""
+    place = 0
+    for i in range(len(stack), 0, -1):
+        open_name = stack[i - 1][0]
+        if closing and open_name == name:
+            return i
+        if not closing:
+            if open_name in KEEP_OPEN:
+                break
+            if name in ENDED_BY.get(open_name, ()):
+                place = i
+    return place
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
     stack: list[tuple[str, Block]] = []  # open containers: name, and a block as their own text has it
-    articles = links = at = marked = 0
+    articles = links = controls = at = marked = 0
     outside = Block(False, 0)
     now = Block(False, 0)
 
     def add(text: str) -> None:
-        if text:
+        if text and not controls:
             text = html.unescape(text) if "&" in text else text
             now.text.append(text)
             if links:
@@ -117,21 +145,21 @@ def blocks(page: str) -> Iterator[Block]:
             links = max(0, links + (-1 if token[2] else 1))
         elif name == "br":
             now.text.append(" ")
+        elif name in CONTROLS:
+            controls = max(0, controls + (-1 if token[2] else 1))
         if name not in BLOCK:
             continue
         yield now
-        links = 0
-        if token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+        links = controls = 0
+        if depth := _ended(stack, name, bool(token[2])):
+            del stack[depth - 1:]
         inside = stack[-1][1] if stack else outside
         around, article, marks = inside.around, inside.article, inside.marks
         if not token[2] and name not in VOID:
-            if (limit := _limit(name, token[4] or "")) is not None:
+            if (limit := _limit(name, token[4] or "", article)) is not None:
                 marked += 1
                 marks += ((marked, limit),)
-            if name not in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):
+            if name != "p":
                 if name in ("article", "main"):
                     articles += 1
                     article = articles

@@ -8,20 +8,22 @@ far from it in Mahalanobis distance are rejected.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.exact_dedup import WHITE_SPACE
 from starling.llm.storage import stored
+from starling.operators.sizing import broadcast_if_small
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FEATURES = ("f_length", "f_word", "f_symbol", "f_line", "f_repeat")
-# Spread that every feature is given besides its own, so that a feature that is constant
-# in a group (no symbols at all, say) does not make small deviations look infinite.
-LEAST_SPREAD = {"f_length": 0.5, "f_word": 0.08, "f_symbol": 0.15, "f_line": 0.15, "f_repeat": 0.1}
+# What ordinary prose varies by, given to every feature besides its own spread in a group: a factor of e
+# in length, 5 percent in word length, three symbols per hundred words, a third in repeated lines and a
+# tenth of repeated words. Without it a feature that is constant in a group would make small deviations look infinite.
+LEAST_SPREAD = {"f_length": 1.0, "f_word": 0.05, "f_symbol": 0.03, "f_line": 0.3, "f_repeat": 0.1}
+# A normal distribution's standard deviation over its median absolute deviation.
+DEVIATION_OF_MEDIAN = 1.4826
 # Median of the chi-square distribution with one degree of freedom per feature.
 CHI2_MEDIAN = 4.3515
 
@@ -80,7 +82,7 @@ def _root(of: DataFrame) -> DataFrame:
 
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """Adds ``d2``, the squared Mahalanobis distance to the estimate of the row's group."""
-    joined = rows.join(estimate, ["g_lang", "g_source"])
+    joined = rows.join(broadcast_if_small(estimate), ["g_lang", "g_source"])
     for i, name in enumerate(FEATURES):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -92,33 +94,45 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, d2.alias("d2"))
 
 
-def covariance_estimates(rows: DataFrame, steps: int = 4, share: float = 0.75) -> DataFrame:
+def _medians(rows: DataFrame) -> DataFrame:
+    """An estimate from medians and median deviations alone, which up to half of a group can't mislead."""
+    keys = ["g_lang", "g_source"]
+
+    def median(of: Column) -> Column:
+        return F.percentile_approx(of, 0.5, 2000)
+
+    middle = stored(rows.groupBy(*keys).agg(*[median(F.col(f)).alias(f"m_{i}") for i, f in enumerate(FEATURES)]), "medians")
+    spread = [F.sqrt((DEVIATION_OF_MEDIAN * median(F.abs(F.col(f) - F.col(f"m_{i}")))) ** 2 + LEAST_SPREAD[f] ** 2).alias(f"l_{i}_{i}")
+              for i, f in enumerate(FEATURES)]
+    apart = [F.lit(0.0).alias(f"l_{i}_{j}") for i in range(len(FEATURES)) for j in range(i)]
+    around = rows.join(broadcast_if_small(middle), keys).groupBy(*keys, *[f"m_{i}" for i in range(len(FEATURES))])
+    return around.agg(*spread).select("*", *apart)
+
+
+def covariance_estimates(rows: DataFrame, steps: int = 4, share: float = 0.5) -> DataFrame:
     """Minimum-covariance-determinant estimates per ``(g_lang, g_source)``.
 
-    Starts from all rows of a group; each concentration step keeps the ``share`` of
-    rows nearest to the last estimate and estimates again, which never raises the
+    Starts from a group's medians; each concentration step keeps the ``share`` of rows
+    nearest to the last estimate and estimates again, which never raises the
     determinant. Returns the means, the Cholesky factor and ``scale``, the factor that
     makes the median squared distance that of a normal distribution.
     """
     keys = ["g_lang", "g_source"]
-    chosen = rows
+    estimate = stored(_medians(rows), "start")
     for step in range(steps + 1):
+        near = _with_distance(rows, estimate)
+        limits = stored(near.groupBy(*keys).agg(
+            F.percentile_approx("d2", F.array(F.lit(0.5), F.lit(share)), 2000).alias("q")), "distance-quantiles")
+        if step == steps:
+            return estimate.join(limits.select(*keys, F.greatest(F.lit(1.0), F.col("q")[0] / CHI2_MEDIAN).alias("scale")), keys)
+        chosen = near.join(broadcast_if_small(limits), keys).where(F.col("d2") <= F.col("q")[1])
         sums = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
         for i, a in enumerate(FEATURES):
             for j, b in enumerate(FEATURES[: i + 1]):
                 cov = F.covar_pop(a, b)
                 sums.append((cov + F.lit(LEAST_SPREAD[a] ** 2) if i == j else cov).alias(f"c_{i}_{j}"))
-        estimate = _root(chosen.groupBy(*keys).agg(*sums)).drop(
-            *[f"c_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)])
-        estimate = stored(estimate, "covariance")
-        near = _with_distance(rows, estimate)
-        limits = near.groupBy(*keys).agg(
-            F.percentile_approx("d2", F.array(F.lit(0.5), F.lit(share)), 2000).alias("q"))
-        limits = stored(limits, "distance-quantiles")
-        if step < steps:
-            chosen = near.join(limits, keys).where(F.col("d2") <= F.col("q")[1]).drop("q", "d2")
-    return estimate.join(limits.select(
-        *keys, F.greatest(F.lit(1.0), F.col("q")[0] / CHI2_MEDIAN).alias("scale")), keys)
+        estimate = stored(_root(chosen.groupBy(*keys).agg(*sums)).drop(
+            *[f"c_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)]), "covariance")
 
 
 def quality_verdicts(docs: DataFrame, max_distance: float = 8.0) -> DataFrame:

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.session import work_path
+from starling.sources import folders
 
-# Folders made since each unfinished call of ``settled`` began, innermost last.
-_made: list[list[str]] = []
+class _Made(threading.local):
+    """Folders made since each unfinished ``settled`` call of this thread began, innermost last."""
+
+    def __init__(self):
+        self.calls: list[list[str]] = []
+
+
+_made = _Made()
 
 
 def table_path(spark: SparkSession, name: str) -> str:
     """A new folder below ``spark.checkpoint.dir``, deleted by the ``settled`` call that it is made in."""
     path = work_path(spark, name)
-    if _made:
-        _made[-1].append(path)
+    if _made.calls:
+        _made.calls[-1].append(path)
     return path
 
 
@@ -35,15 +43,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def settled(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
     """The stored result of ``make``; tables that ``make`` stored on its way there are deleted.
 
-    Nothing else may read those tables afterwards.
+    Nothing else may read those tables afterwards. Calls in several threads don't touch each other's tables.
     """
     path = table_path(spark, name)
-    _made.append([])
+    _made.calls.append([])
     try:
         df = make()
         df.write.parquet(path)
     finally:
-        for passed in _made.pop():
-            folder = spark._jvm.org.apache.hadoop.fs.Path(passed)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for passed in _made.calls.pop():
+            folders.delete(spark, passed)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Intermediate tables go once the result that they lead to is stored."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -37,3 +38,14 @@ def test_settled_cleans_up_after_a_failure(spark):
     with pytest.raises(ValueError):
         settled(spark, make, "never")
     assert _folders(spark) == before
+
+
+def test_jobs_in_several_threads_keep_their_tables(spark):
+    def job(n):
+        def make():
+            first = stored(spark.range(n), "first")
+            return stored(first.where("id % 2 = 0"), "second").where("id > 2")
+        return settled(spark, make, "result").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(job, range(20, 32))) == [(n + 1) // 2 - 2 for n in range(20, 32)]
