@@ -23,10 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.storage import stored
+from starling.llm.storage import open_folder, stored
 from starling.session import work_path
 
 BLOCK_LINES = 3000
+# Bytes of archives that one task reads back.
+READ_BYTES = 8 << 20
 CAPTURES = "url_key string, page_id long, digest string, archive string, offset long, length long"
 DIRECTORY = "first_key string, last_key string, index_file string, offset long, length long"
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
@@ -90,7 +92,7 @@ def parse_record(packed: bytes) -> tuple:
 
 def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder that all executors reach."""
-    system, inner = fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace(":", "://", 1))
+    system, inner = open_folder(path)
     system.create_dir(inner, recursive=True)
     return system, inner
 
@@ -236,7 +238,9 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
             file.close()
 
     placed = captures.select("archive", "offset", "length")
-    return placed.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
+    # the rows are small; what counts is how much they make a task read
+    tasks = -(-(placed.agg(F.sum("length")).first()[0] or 1) // READ_BYTES)
+    return placed.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from starling.llm.slices import (
 
 BACKOFF = 0.4
 BUCKET_BYTES = 8 << 20
+# Sent of each n-gram's hash. A bucket has some 4 million n-grams, of which two are mixed up in one bucket of 40.
+KEY_BYTES = 6
 RESULT = "doc_id long, n_words long, log_score double, mean_log_score double"
 # The n-gram without words, which occurs once for every word of the corpus.
 EMPTY = np.uint64(0)
@@ -44,11 +46,17 @@ def _exploded(row: dict, order: int) -> tuple[list[int], list[np.ndarray], np.nd
     return counts, number, np.append(distinct, EMPTY), np.append(times, len(words))
 
 
+def _keys(hashes: np.ndarray) -> bytes:
+    """The upper bytes of ``hashes``, which tell the n-grams of a bucket apart."""
+    return planes(hashes.astype("<u8"))[(8 - KEY_BYTES) * len(hashes):]
+
+
 def _total_counts(contents: list[bytes]) -> list[bytes]:
     """The count over all slices of every n-gram that the slices ask for."""
-    sizes = [len(c) // 12 for c in contents]
-    hashes = np.concatenate([from_planes(c, "<u8", n) for c, n in zip(contents, sizes)])
-    counts = np.concatenate([from_planes(c, "<u4", n, 8 * n) for c, n in zip(contents, sizes)])
+    sizes = [len(c) // (KEY_BYTES + 4) for c in contents]
+    # the bytes that were left out count as zeros
+    hashes = np.concatenate([from_planes(bytes((8 - KEY_BYTES) * n) + c[:KEY_BYTES * n], "<u8", n) for c, n in zip(contents, sizes)])
+    counts = np.concatenate([from_planes(c, "<u4", n, KEY_BYTES * n) for c, n in zip(contents, sizes)])
     _, inverse = np.unique(hashes, return_inverse=True)
     total = np.bincount(inverse, weights=counts)[inverse].astype("<f4")
     ends = np.cumsum(sizes)
@@ -74,7 +82,7 @@ def document_scores(totals: list[np.ndarray], own: list[np.ndarray], n_corpus: f
     return float(np.log10(score).sum())
 
 
-def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every document, higher being more usual.
 
     A word's score is the count of the n-gram it ends over the count of the n-gram without
@@ -89,7 +97,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             _, _, distinct, times = _exploded(row, order)
-            yield messages([(row["slice"], bucket, planes(distinct[at].astype("<u8")) + planes(times[at].astype("<u4")))
+            yield messages([(row["slice"], bucket, _keys(distinct[at]) + planes(times[at].astype("<u4")))
                             for bucket, at in split_by_bucket((distinct % np.uint64(buckets)).astype(np.int64))])
 
     path = exchange(table.mapInArrow(ask, MESSAGES), _total_counts, "ngram-counts")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.encoding import slices as text_runs
-from starling.llm.storage import stored, table_path
+from starling.llm.storage import open_folder, stored, table_path
 
 SLICE_BYTES = 4 << 20
 SLICES = "slice long, ids array<long>, lengths array<int>, texts binary, bytes long, rest binary"
@@ -131,7 +131,7 @@ def exchange(questions: DataFrame, answer: Callable[[list[bytes]], list[bytes]],
 
 def answers_to(path: str, number: int) -> dict[int, bytes]:
     """The answers that a slice got, by bucket."""
-    system, inner = fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace(":", "://", 1))
+    system, inner = open_folder(path)
     found = system.get_file_info(fs.FileSelector(f"{inner}/slice={number}", allow_not_found=True))
     tables = [pq.read_table(f.path, filesystem=system, columns=["bucket", "content"], partitioning=None)
               for f in found if f.path.endswith(".parquet")]

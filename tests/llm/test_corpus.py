@@ -271,19 +271,23 @@ def test_archives_round_trip(spark):
     assert archives.url_key("http://www.Example.org:80/a?b") == "org,example:80)/a?b"
 
 
-def test_language_model_scores(docs, rows):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_scores(docs, rows, order):
     words = {i: (t or "").encode().lower().split() for i, t, *_ in rows}
-    own = {i: Counter(tuple(w[k:k + n]) for n in (1, 2) for k in range(len(w) - n + 1)) for i, w in words.items()}
+    own = {i: Counter(tuple(w[k:k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1)) for i, w in words.items()}
     total = sum(own.values(), Counter())
     size = sum(map(len, words.values()))
-    for r in language_model.score_documents(docs).collect():
-        w, score = words[r.doc_id], 0.0
-        rest = lambda *gram: total[gram] - own[r.doc_id][gram]
-        for k, word in enumerate(w):
-            single = max(rest(word), 0.4) / (size - len(w))
-            pair = rest(w[k - 1], word) if k else 0
-            score += np.log10(pair / rest(w[k - 1]) if pair else single * (0.4 if k else 1))
-        assert r.n_words == len(w) and r.log_score == pytest.approx(score, rel=1e-6)
+    for r in language_model.score_documents(docs, order).collect():
+        w = words[r.doc_id]
+
+        def score(gram):
+            rest = total[gram] - own[r.doc_id][gram]
+            if len(gram) == 1:
+                return max(rest, 0.4) / (size - len(w))
+            return rest / (total[gram[:-1]] - own[r.doc_id][gram[:-1]]) if rest else 0.4 * score(gram[1:])
+
+        expected = sum(np.log10(score(tuple(w[max(0, k - order + 1):k + 1]))) for k in range(len(w)))
+        assert r.n_words == len(w) and r.log_score == pytest.approx(expected, rel=1e-6)
 
 
 OPERATORS = {
@@ -317,6 +321,17 @@ def test_pipeline_drops_near_copies_from_80_percent_on(spark):
     assert {r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_pipeline_keeps_columns_named_like_results(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, "a", text, 5, "x"), (2, "b", f"new {text}", 6, "y")],
+                                 "doc_id long, kept_text string, text string, n_bytes long, n_removed string")
+    cut = corpus_pipeline.without_repeats(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted(map(tuple, cut.collect())) == [(1, "a", text, 5, "x"), (2, "b", "new ", 6, "y")]
+
+
 def test_pipeline(spark, small_tables):
     import corpus_pipeline
 
