@@ -41,9 +41,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that an earlier document has too are cut out of the later ones."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = substring_dedup.remove_repeats(docs, carried=others)
-    return left.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # under names that no column of the result has
+    others = {c: f"carried_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    left = substring_dedup.remove_repeats(docs.withColumnsRenamed(others), carried=list(others.values()))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return left.select(*[(own[c] if c in own else F.col(others[c])).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
