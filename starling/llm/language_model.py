@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +22,30 @@ from starling.llm.slices import (
 
 BACKOFF = 0.4
 BUCKET_BYTES = 8 << 20
-# Sent of each n-gram's hash. A bucket has some 4 million n-grams, of which two are mixed up in one bucket of 40.
-KEY_BYTES = 6
+# Sent of each n-gram's hash. A bucket has some million n-grams, so about one in a million is taken for another.
+KEY_BYTES = 5
 RESULT = "doc_id long, n_words long, log_score double, mean_log_score double"
 # The n-gram without words, which occurs once for every word of the corpus.
 EMPTY = np.uint64(0)
 
 
-def _exploded(row: dict, order: int) -> tuple[list[int], list[np.ndarray], np.ndarray, np.ndarray]:
+def _words(joined: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the joined texts, in order, and the number of words of each text."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(joined))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    each = split.flatten()
+    real = pc.not_equal(each, "").to_numpy(zero_copy_only=False)  # a text's ends can give empty strings
+    counts = np.diff(np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()])
+    coded = each.filter(pa.array(real)).dictionary_encode()
+    hashes, _ = word_hashes([" ".join(coded.dictionary.to_pylist()).encode()])
+    return hashes[coded.indices.to_numpy()] if len(hashes) else hashes, counts
+
+
+def _exploded(row: dict, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
     """Word counts; per order, the number of each n-gram in ``distinct``; ``distinct`` and its counts."""
     _, lengths, joined = unpack(row)
-    ends = np.cumsum(lengths).tolist()
-    words, counts = word_hashes([joined[e - n:e] for e, n in zip(ends, lengths.tolist())])
+    words, counts = _words(joined, lengths)
     grams = [sequence_hashes(words, n) for n in range(1, order + 1)]
     # sequences that run on into the next document are not n-grams
     left = np.concatenate([np.arange(n, 0, -1) for n in counts]) if len(words) else np.zeros(0, int)
@@ -46,21 +60,26 @@ def _exploded(row: dict, order: int) -> tuple[list[int], list[np.ndarray], np.nd
     return counts, number, np.append(distinct, EMPTY), np.append(times, len(words))
 
 
-def _keys(hashes: np.ndarray) -> bytes:
-    """The upper bytes of ``hashes``, which tell the n-grams of a bucket apart."""
-    return planes(hashes.astype("<u8"))[(8 - KEY_BYTES) * len(hashes):]
+def _packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Hashes in rising order, as the steps between their upper bytes, and their counts."""
+    steps = np.diff(hashes >> np.uint64(64 - 8 * KEY_BYTES), prepend=np.uint64(0))
+    return zstandard.compress(planes(steps.astype("<u8"))[:KEY_BYTES * len(steps)] + planes(counts.astype("<u4")), 1)
+
+
+def _unpacked(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    content = zstandard.decompress(content)
+    n = len(content) // (KEY_BYTES + 4)
+    steps = from_planes(content[:KEY_BYTES * n] + bytes((8 - KEY_BYTES) * n), "<u8", n)
+    return np.cumsum(steps) & np.uint64((1 << 8 * KEY_BYTES) - 1), from_planes(content, "<u4", n, KEY_BYTES * n)
 
 
 def _total_counts(contents: list[bytes]) -> list[bytes]:
     """The count over all slices of every n-gram that the slices ask for."""
-    sizes = [len(c) // (KEY_BYTES + 4) for c in contents]
-    # the bytes that were left out count as zeros
-    hashes = np.concatenate([from_planes(bytes((8 - KEY_BYTES) * n) + c[:KEY_BYTES * n], "<u8", n) for c, n in zip(contents, sizes)])
-    counts = np.concatenate([from_planes(c, "<u4", n, KEY_BYTES * n) for c, n in zip(contents, sizes)])
-    _, inverse = np.unique(hashes, return_inverse=True)
-    total = np.bincount(inverse, weights=counts)[inverse].astype("<f4")
-    ends = np.cumsum(sizes)
-    return [planes(total[e - n:e]) for e, n in zip(ends, sizes)]
+    hashes, counts = zip(*map(_unpacked, contents))
+    _, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
+    total = np.bincount(inverse, weights=np.concatenate(counts))[inverse].astype("<f4")
+    ends = np.cumsum([len(h) for h in hashes])
+    return [zstandard.compress(planes(total[e - len(h):e]), 1) for e, h in zip(ends, hashes)]
 
 
 def document_scores(totals: list[np.ndarray], own: list[np.ndarray], n_corpus: float) -> float:
@@ -97,7 +116,7 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             _, _, distinct, times = _exploded(row, order)
-            yield messages([(row["slice"], bucket, _keys(distinct[at]) + planes(times[at].astype("<u4")))
+            yield messages([(row["slice"], bucket, _packed(distinct[at], times[at]))
                             for bucket, at in split_by_bucket((distinct % np.uint64(buckets)).astype(np.int64))])
 
     path = exchange(table.mapInArrow(ask, MESSAGES), _total_counts, "ngram-counts")
@@ -108,7 +127,7 @@ def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
             answers = answers_to(path, row["slice"])
             total = np.zeros(len(distinct))
             for bucket, at in split_by_bucket((distinct % np.uint64(buckets)).astype(np.int64)):
-                total[at] = from_planes(answers[bucket], "<f4", len(at))
+                total[at] = from_planes(zstandard.decompress(answers[bucket]), "<f4", len(at))
             out, at = [], 0
             for doc_id, n in zip(row["ids"], counts):
                 totals, own = [], []
