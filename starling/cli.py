@@ -10,6 +10,9 @@
     python -m starling.cli prepare-ratings INPUT OUTPUT [--seed 42] [--split random|latest]
     python -m starling.cli als-conversion PREPARED MODEL [--seed 42] [--blocks N]
     python -m starling.cli publish-recommendations INPUT OUTPUT [--k 10]
+    python -m starling.cli recommend-to-newcomers INPUT OUTPUT [--k 10]
+    python -m starling.cli score-products INPUT OUTPUT
+    python -m starling.cli learn-stars REVIEWS STOPWORDS OUTPUT
     python -m starling.cli evaluate-stored LISTS TABLES
     python -m starling.cli ingest-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
     python -m starling.cli upsert-stream INPUT TABLE QUARANTINE CHECKPOINT [--keep-running]
@@ -51,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("index", "queries", "output"):
         si.add_argument(name)
     si.add_argument("--k", type=int, default=20)
-    for name in ("validate-ratings", "activity-report"):
+    for name in ("validate-ratings", "activity-report", "score-products"):
         c = sub.add_parser(name)
         c.add_argument("input")
         c.add_argument("output")
@@ -70,10 +73,14 @@ def _parser() -> argparse.ArgumentParser:
     sl = sub.add_parser("als-stored-lists")
     for name in ("prepared", "model", "lists"):
         sl.add_argument(name)
-    pb = sub.add_parser("publish-recommendations")
-    pb.add_argument("input")
-    pb.add_argument("output")
-    pb.add_argument("--k", type=int, default=10)
+    for name in ("publish-recommendations", "recommend-to-newcomers"):
+        pb = sub.add_parser(name)
+        pb.add_argument("input")
+        pb.add_argument("output")
+        pb.add_argument("--k", type=int, default=10)
+    lt = sub.add_parser("learn-stars")
+    for name in ("reviews", "stopwords", "output"):
+        lt.add_argument(name)
     ev = sub.add_parser("evaluate-stored")
     ev.add_argument("lists")
     ev.add_argument("tables")
@@ -99,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"starling-{args.command}")
-    from starling.plans import evaluation, ratings, recommend, search, text
+    from starling.plans import evaluation, ratings, recommend, search, stars, text
     from starling.sources.text import read_term_files
     from starling.streaming import charts
     from starling.streaming import counts as count_streams
@@ -131,6 +138,12 @@ def main(argv: list[str] | None = None) -> None:
         recommend.stored_lists_conversion_job(spark, args.prepared, args.model, args.lists).show()
     elif c == "publish-recommendations":
         recommend.publish_files(spark, args.input, args.output, args.k)
+    elif c == "recommend-to-newcomers":
+        recommend.newcomers_files(spark, args.input, args.output, args.k)
+    elif c == "score-products":
+        stars.score_products_files(spark, args.input, args.output)
+    elif c == "learn-stars":
+        stars.learn_stars_files(spark, args.reviews, args.stopwords, args.output).show()
     elif c == "evaluate-stored":
         evaluation.stored_recs_conversion_files(spark, args.lists, args.tables).show()
     elif c == "search-stream":
