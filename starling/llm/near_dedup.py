@@ -4,7 +4,9 @@ Every document's word shingles give a signature of minima. Each tree of the fore
 sorts all signatures by its own part of them, so similar documents come to lie side by
 side; neighbours with a long enough common prefix are candidates. Documents that
 candidates connect form a region, and inside a region links are confirmed on the full
-shingle sets. Copies with equal sets are one entry from the start.
+shingle sets. A crowded region, such as pages of one template, is sorted again to a greater
+depth until it falls apart; links that the depth misses are found by the rarest shingles.
+Copies with equal sets are one entry from the start.
 """
 
 from __future__ import annotations
@@ -13,17 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.llm.components import connected_components
 from starling.llm.encoding import slices
 from starling.llm.storage import settled, stored
-from starling.operators.sizing import broadcast_if_small
+from starling.operators.sizing import broadcast_if_small, splittable
 
 WORDS = 5
 TREES = 16
-DEPTH = 6  # minima that a tree sorts by
+DEPTH = 6  # minima of the signature from where one tree starts to where the next does
+DEEPEST = 32  # minima that a crowded region is sorted by at most
 MISSED = 2e-5  # most links at exactly the asked similarity that no tree may show
 FACTORS = np.random.default_rng(11).integers(1, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # A region is checked in parts of at most so many documents and shingles, pair by pair.
@@ -117,9 +120,8 @@ def forest_neighbours(entries: DataFrame, depth: int) -> DataFrame:
     ``entries`` has ``id`` and ``signature``. The orders are split by range, so no region
     has to fit into one task; the ends of the ranges are linked afterwards.
     """
-    width = 4 * DEPTH
     rows = entries.select("id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
-        "id", "tree", F.substring("signature", F.col("tree") * width + 1, F.lit(width)).alias("path"))
+        "id", "tree", F.substring(F.concat("signature", "signature"), F.col("tree") * 4 * DEPTH + 1, F.lit(4 * max(depth, DEPTH))).alias("path"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -239,15 +241,80 @@ def _connected(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(members.join(known, "id", "left").withColumn("known", F.coalesce("known", "id")), "connected-members")
 
 
-def _check_regions(docs: DataFrame, entries: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` inside the regions ``(id, component)``.
+def _members(entries: DataFrame, regions: DataFrame) -> DataFrame:
+    """``id, region, n_shingles`` of the regions ``(id, component)``."""
+    return stored(regions.withColumnRenamed("component", "region").join(entries.select("id", "n_shingles"), "id"), "region-members")
+
+
+def _crowded(members: DataFrame) -> DataFrame:
+    """The ``region`` of each region that needs several parts."""
+    return stored(members.groupBy("region").agg(_parts().alias("parts")).where("parts > 1").select("region"), "crowded-regions")
+
+
+def _check_regions(docs: DataFrame, entries: DataFrame, regions: DataFrame, percent: int, depth: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` inside the regions ``(id, component)``, which ``depth`` common minima connect.
+
+    Crowded regions are split by twice the depth, again while they stay crowded. Similar documents that end
+    up in different splits share one of their rarest shingles, which brings them together again.
+    """
+    members = _members(entries, regions)
+    crowded = _crowded(members)
+    if crowded.isEmpty():
+        return _linked(docs, members, percent)
+    links = _linked(docs, members.join(crowded, "region", "left_anti"), percent)
+    crowd = stored(members.join(crowded, "region"), "crowd")
+    left = crowd
+    while 2 * depth <= DEEPEST and not left.isEmpty():
+        depth *= 2
+        deeper = connected_components(forest_neighbours(entries.join(left.select("id"), "id", "left_semi"), depth))
+        members = _members(entries, deeper)
+        crowded = _crowded(members)
+        links = links.unionByName(_linked(docs, members.join(crowded, "region", "left_anti"), percent))
+        left = stored(members.join(crowded, "region"), "crowd")
+    links = stored(links.unionByName(_linked(docs, left, percent)), "crowd-links")
+    return links.unionByName(_linked(docs, _members(entries, _rare_regions(docs, crowd, links, percent)), percent))
+
+
+def _rare_regions(docs: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """New regions ``(id, component)`` of ``members`` that hold all their similar documents without a connection by ``links``.
+
+    Sets with ``percent`` of their union in common share one of the ``100 - percent`` percent (and one more) of
+    either's shingles that are rarest in the region. A template's shingles are frequent there, so
+    documents that have only the template in common stay apart.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        broadcast_if_small(_connected(members, links).select("id", "region", "known")), "id")
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, found in slices(batch.column("text")):
+                sets = pa.array([s.view(np.int64) for s in shingle_sets(found)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(n).slice(first, len(found)) for n in ("id", "region", "known")), sets], names=["id", "region", "known", "shingles"])
+
+    rows = stored(texts.mapInArrow(shingle, "id long, region long, known long, shingles array<long>")
+                  .select("id", "region", "known", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")), "crowd-shingles")
+    counts = rows.groupBy("region", "shingle").agg(F.count("id").alias("df")).where("df > 1")
+    shared = rows.join(splittable(counts), ["region", "shingle"])
+    # windows over one document's shingles; those that no other document has come first and are left out.
+    # Rows repeated with one id only make more of its shingles count as rare.
+    own = Window.partitionBy("id")
+    place = F.col("n") - F.count("id").over(own) + F.row_number().over(own.orderBy("df", "shingle"))
+    rare = stored(shared.withColumn("place", place).where(f"place <= n - (n * {percent} + 99) div 100 + 1")
+                  .select("id", "region", "known", "shingle"), "rare-shingles")
+    meeting = rare.groupBy("region", "shingle").agg(F.min("id").alias("b"), F.min("known").alias("low"), F.max("known").alias("high"))
+    met = rare.join(splittable(meeting.where("low < high").select("region", "shingle", "b")), ["region", "shingle"])
+    return connected_components(met.select(F.col("id").alias("a"), "b"))
+
+
+def _linked(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` inside the regions of ``members(id, region, n_shingles)``.
 
     A region of several parts is first linked inside each part, then between one document
     of each group found so, again while that joins most groups. What its largest group doesn't hold by then meets the whole
     region; two documents of that group need no comparison. So a crowd of near copies is
     read a few times, not once for each of its parts.
     """
-    members = stored(regions.withColumnRenamed("component", "region").join(entries.select("id", "n_shingles"), "id"), "region-members")
     links = _compare_inside_parts(docs, members, percent)
     crowded = members.join(members.groupBy("region").agg(_parts().alias("parts")).where("parts > 1").select("region"), "region")
     if crowded.isEmpty():
@@ -288,7 +355,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "distinct-sets")
     spark = docs.sparkSession
     regions = settled(spark, lambda: connected_components(forest_neighbours(entries, least_depth(percent))), "regions")
-    links = settled(spark, lambda: _check_regions(docs, entries, regions, percent), "confirmed-links")
+    links = settled(spark, lambda: _check_regions(docs, entries, regions, percent, least_depth(percent)), "confirmed-links")
     named = settled(spark, lambda: entries.select("set_id", "id").join(connected_components(links), "id", "left")
                     .select("set_id", F.coalesce("component", "id").alias("component")), "named-sets")
     own = F.coalesce(F.col("component"), F.col("doc_id"))

@@ -179,6 +179,29 @@ def test_crowded_regions_are_not_compared_part_by_part(spark, monkeypatch):
     assert compared.value < 4 * len(found)
 
 
+def test_pages_of_one_template_are_told_apart_by_depth(spark, monkeypatch):
+    template = [f"t{i}" for i in range(150)]
+    pages = [template + [f"p{n}w{i}" for i in range(50)] for n in range(240)]  # any two share 146 of 246 shingles
+    texts = dict(enumerate(pages))
+    for n in range(0, 240, 3):  # a copy with three words changed apart from each other: 181 of 211 shingles, just enough
+        texts[1000 + n] = [f"changed{n}" if i in (20, 80, 175) else w for i, w in enumerate(pages[n])]
+    for n in range(1, 240, 6):  # four words: 176 of 216, too few
+        texts[2000 + n] = [f"other{n}" if i in (20, 60, 100, 175) else w for i, w in enumerate(pages[n])]
+    pairs = spark.sparkContext.accumulator(0)
+    check = near_dedup.confirmed_links
+
+    def counted(ids, *rest):
+        pairs.add(len(ids) * (len(ids) - 1) // 2)
+        return check(ids, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", counted)
+    monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", 40)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: i - 1000 if 1000 <= i < 2000 else i for i in texts}
+    assert pairs.value < 20 * len(texts)  # all pairs would be 180 for each
+
+
 def test_links_with_few_equal_minima_are_confirmed():
     shingles = np.arange(100, dtype=np.uint64)
     signatures = np.zeros((2, 96), np.uint32)
