@@ -5,11 +5,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.session import work_path
 from starling.sources import folders
+from starling.sources.folders import open_folder
 
 class _Made(threading.local):
     """Folders made since each unfinished ``settled`` call of this thread began, innermost last."""
@@ -21,16 +21,6 @@ class _Made(threading.local):
 _made = _Made()
 
 
-def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and inner path of a folder that Spark names, for tasks that read and write parts of files."""
-    scheme, _, rest = path.partition(":")
-    if scheme in ("s3a", "s3n"):
-        path = f"s3:{rest}"
-    elif scheme == "dbfs":
-        path = f"/dbfs/{rest.lstrip('/')}"
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace(":", "://", 1))
-
-
 def table_path(spark: SparkSession, name: str) -> str:
     """A new folder below ``spark.checkpoint.dir``, deleted by the ``settled`` call that it is made in."""
     path = work_path(spark, name)
