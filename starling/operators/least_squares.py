@@ -6,20 +6,24 @@ and partial sums, and only single numbers reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.sizing import BROADCAST_MAX_ROWS, splittable
-from starling.session import checkpoint
+from starling.session import checkpoint, work_path
+from starling.sources import folders
 
 TOLERANCE = 1e-10
 MOST_STEPS = 1000
+# Entries of a stored part of the data; a task keeps the sums of their rows in memory.
+ENTRIES_IN_PART = 500_000
 
 
-def _total(df: DataFrame, of: Column) -> float:
-    return df.agg(F.sum(of)).first()[0] or 0.0
+def _totals(df: DataFrame, *of: Column) -> list[float]:
+    return [total or 0.0 for total in df.agg(*map(F.sum, of)).first()]
 
 
 def solve(system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
@@ -32,43 +36,80 @@ def solve(system: DataFrame, multiply: Callable[[DataFrame], DataFrame], toleran
     r, p, q, diagonal = F.col("r"), F.col("p"), F.col("q"), F.col("diagonal")
     state = checkpoint(system.select("key", "own", "diagonal", F.lit(0.0).alias("x"), F.col("right").alias("r"),
                                      (F.col("right") / diagonal).alias("p")))
-    small = state.count() <= BROADCAST_MAX_ROWS
-    error = first = _total(state, r * r / diagonal)
+    error = first = _totals(state, r * r / diagonal)[0]
     steps = 0
     while error > tolerance ** 2 * first:
         if steps == MOST_STEPS:
             raise RuntimeError(f"no solution within {MOST_STEPS} steps")
-        direction = state.select("key", p.alias("value"))
-        product = multiply(F.broadcast(direction) if small else direction)
+        product = multiply(state.select("key", p.alias("value")))
         moved = checkpoint(state.join(product, "key", "left")
                            .withColumn("q", F.col("own") * p + F.coalesce("value", F.lit(0.0))).drop("value"))
-        length = error / _total(moved, p * q)
+        length = error / _totals(moved, p * q)[0]
         moved = moved.withColumns({"x": F.col("x") + length * p, "r": r - length * q})
-        left = _total(moved, r * r / diagonal)
+        left = _totals(moved, r * r / diagonal)[0]
         state = moved.withColumn("p", r / diagonal + left / error * p).drop("q")
         error = left
         steps += 1
     return state.select("key", "x")
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` as a table with a bucket for each task, so that joins and sums by ``key`` read its rows where they are.
+
+    The table lies below ``spark.checkpoint.dir`` and is deleted at the end.
+    """
+    spark = df.sparkSession
+    folder = work_path(spark, "bucketed")
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", folder).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+        folders.delete(spark, folder)
+
+
+@contextmanager
+def squared(entries: DataFrame, n_keys: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Multiplication by ``M' M`` for :func:`solve`, where ``entries`` holds the matrix M as ``row, key, entry``.
+
+    The entries are stored once by row, and once more by key if there are too many keys to broadcast. A
+    multiplication reads them where they are and moves only sums and, for many keys, one product for each entry.
+    """
+    few = n_keys <= BROADCAST_MAX_ROWS
+    parts = max(entries.sparkSession.sparkContext.defaultParallelism, -(-entries.count() // ENTRIES_IN_PART))
+    with bucketed(entries, "row", parts) as by_row, nullcontext(by_row) if few else bucketed(by_row, "key", parts) as by_key:
+
+        def multiply(values: DataFrame) -> DataFrame:
+            values = F.broadcast(values) if few else values.repartition(parts, "key").hint("shuffle_hash")
+            products = by_key.join(values, "key").select("row", (F.col("entry") * F.col("value")).alias("product"))
+            if not few:
+                products = products.repartition(parts, "row")
+            fitted = products.groupBy("row").agg(F.sum("product").alias("fitted"))
+            return (by_row.join(fitted.hint("shuffle_hash"), "row")
+                    .groupBy("key").agg(F.sum(F.col("entry") * F.col("fitted")).alias("value")))
+
+        yield multiply
+
+
 def ridge_weights(entries: DataFrame, targets: DataFrame) -> DataFrame:
     """``key, x``: the weights that minimise the squared errors of all rows plus the squares of the penalised weights.
 
     ``entries`` holds the features ``row, key, value, penalty``, where ``penalty`` is the same for all entries of a
     key: 1, or 0 for a weight that may grow freely, such as an intercept. ``targets`` holds ``row, target``.
     """
-    known = checkpoint(entries.join(targets, "row"))
+    targets = checkpoint(targets.withColumn("number", F.monotonically_increasing_id()))
+    known = checkpoint(entries.join(targets, "row").select(F.col("number").alias("row"), "key", "value", "penalty", "target"))
     value = F.col("value")
-    system = known.groupBy("key").agg(
+    system = checkpoint(known.groupBy("key").agg(
         F.max("penalty").cast("double").alias("own"), (F.max("penalty") + F.sum(value * value)).alias("diagonal"),
-        F.sum(value * F.col("target")).alias("right")).where("diagonal > 0")
-    entries = known.select("row", "key", value.alias("entry"))
-
-    def multiply(weights: DataFrame) -> DataFrame:
-        fitted = entries.join(weights, "key").groupBy("row").agg(F.sum(F.col("entry") * value).alias("fitted"))
-        return entries.join(splittable(fitted), "row").groupBy("key").agg(F.sum(F.col("entry") * F.col("fitted")).alias("value"))
-
-    return solve(system, multiply)
+        F.sum(value * F.col("target")).alias("right")).where("diagonal > 0").withColumn("number", F.monotonically_increasing_id()))
+    numbers = system.select("key", "number")
+    matrix = known.join(splittable(numbers), "key").select("row", F.col("number").alias("key"), value.alias("entry"))
+    with squared(matrix, system.count()) as multiply:
+        found = solve(system.select(F.col("number").alias("key"), "own", "diagonal", "right"), multiply)
+    return numbers.join(found.withColumnRenamed("key", "number"), "number").select("key", "x")
 
 
 def fair_item_scores(ratings: DataFrame) -> DataFrame:

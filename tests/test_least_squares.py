@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from starling.operators import least_squares
 from starling.operators.least_squares import fair_item_scores, ridge_weights
 from starling.plans import stars
 
@@ -54,6 +55,22 @@ def test_ridge_weights_equal_the_dense_solution(spark):
     assert {r.key: r.x for r in found.collect()} == pytest.approx({f"k{k}": v for k, v in enumerate(expected)}, abs=1e-8)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_multiplications_read_the_data_where_it_is(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(least_squares, "BROADCAST_MAX_ROWS", 0)
+    rng = np.random.default_rng(4)
+    m, v = np.where(rng.random((50, 20)) < 0.2, rng.random((50, 20)), 0), rng.random(20)
+    entries = spark.createDataFrame([(int(r), int(k), float(m[r, k])) for r, k in zip(*np.nonzero(m))], "row long, key long, entry double")
+    values = spark.createDataFrame([(k, float(x)) for k, x in enumerate(v)], "key long, value double")
+    with least_squares.squared(entries, 20) as multiply:
+        product = multiply(values)
+        assert {r.key: r.value for r in product.collect()} == pytest.approx(dict(enumerate(m.T @ (m @ v))))
+        plan = product._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # sums by key; for many keys also the values and one product for each entry
+    assert plan.count("Exchange hashpartitioning") == (1 if broadcast else 3)
+
+
 def test_stars_follow_the_words(spark, scratch):
     rng = random.Random(8)
     rows = []
