@@ -127,20 +127,21 @@ def fair_item_scores(ratings: DataFrame) -> DataFrame:
         return ratings.groupBy("item_id").agg(F.count("rating").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
                                               F.avg("rating").alias("score"))
     over = F.col("rating") - mean
-    users = ratings.groupBy("user_id").agg((1 / (F.count(F.lit(1)) + 1)).alias("share"), F.sum(over).alias("total"))
+    users = checkpoint(ratings.groupBy("user_id").agg((1 / (F.count(F.lit(1)) + 1)).alias("share"), F.sum(over).alias("total"))
+                       .withColumn("row", F.monotonically_increasing_id()))
     rows = checkpoint(ratings.join(splittable(users), "user_id").select(
-        "user_id", F.col("item_id").alias("key"), "rating", "share", (over - F.col("total") * F.col("share")).alias("rest")))
+        "row", F.col("item_id").alias("key"), "rating", "share", (over - F.col("total") * F.col("share")).alias("rest")))
     several = F.col("share") < 0.5
     n = F.count(F.lit(1))
     items = checkpoint(rows.groupBy("key").agg(
         n.alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.sum("rest").alias("right"),
         (n + 1 - F.sum("share")).alias("diagonal"),
-        (n + 1 - F.sum(F.when(several, 0.0).otherwise(F.col("share")))).alias("own")))
-    shared = rows.where(several).select("user_id", "key", "share")
-
-    def multiply(offsets: DataFrame) -> DataFrame:
-        of_user = shared.join(offsets, "key").groupBy("user_id").agg(F.sum(F.col("value") * F.col("share")).alias("of_user"))
-        return shared.join(splittable(of_user), "user_id").groupBy("key").agg((-F.sum("of_user")).alias("value"))
-
-    return items.join(solve(items.select("key", "own", "diagonal", "right"), multiply), "key").select(
+        (n + 1 - F.sum(F.when(several, 0.0).otherwise(F.col("share")))).alias("own"))
+        .withColumn("number", F.monotonically_increasing_id()))
+    matrix = rows.where(several).join(splittable(items.select("key", "number")), "key").select(
+        "row", F.col("number").alias("key"), F.sqrt("share").alias("entry"))
+    with squared(matrix, items.count()) as multiply:
+        found = solve(items.select(F.col("number").alias("key"), "own", "diagonal", "right"),
+                      lambda offsets: multiply(offsets).withColumn("value", -F.col("value")))
+    return items.join(found.withColumnRenamed("key", "number"), "number").select(
         F.col("key").alias("item_id"), "n_ratings", "mean_rating", (mean + F.col("x")).alias("score"))
