@@ -92,6 +92,22 @@ def test_word_count_stream_matches_batch(spark, scratch):
     assert _rows(counts.current_word_counts(spark, f"{scratch}/table")) == _rows(batch)
 
 
+def test_count_streams_keep_no_state_for_each_shuffle_partition(spark, scratch):
+    incoming, before = f"{scratch}/in", spark.conf.get("spark.sql.shuffle.partitions")
+    os.makedirs(incoming)
+    with open(f"{incoming}/a.txt", "w") as f:
+        f.write("one two\n")
+    spark.conf.set("spark.sql.shuffle.partitions", "70")
+    try:
+        counts.count_words(spark, incoming, f"{scratch}/table", f"{scratch}/cp")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "70"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = [name for name in os.listdir(f"{scratch}/cp/state/0") if name.isdigit()]
+    assert len(states) == min(70, max(8, spark.sparkContext.defaultParallelism))
+    assert counts.current_word_counts(spark, f"{scratch}/table").count() == 2
+
+
 def test_late_file_with_old_modification_time_is_read(spark, scratch):
     incoming = f"{scratch}/in"
     args = (f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/cp")
