@@ -10,6 +10,10 @@ from starling.operators.sizing import broadcast_if_small, splittable
 from starling.session import checkpoint
 
 
+# Pairs of products that one task joins, about; it counts them in memory.
+PAIRS_IN_TASK = 1_000_000
+
+
 def item_history(clean: DataFrame) -> DataFrame:
     """``item_id, pos, user_id, rating, ts``: every row with its position in its product's history.
 
@@ -36,8 +40,7 @@ def products_rated_together(clean: DataFrame, n: int = 10, least: int = 2, apart
     marks = checkpoint(rated.join(bits, "user_id").groupBy("item_id").agg(F.sum("bit").cast("int").alias("mark")))
 
     others = rated.join(bits, "user_id", "left_anti").join(splittable(marks), "item_id", "left").fillna(0, "mark")
-    pairs = (others.join(others.select("user_id", F.col("item_id").alias("other_item_id"), F.col("mark").alias("other_mark")), "user_id")
-             .where(F.col("item_id") < F.col("other_item_id"))
+    pairs = (_pairs_of_users(others, activity.join(bits, "user_id", "left_anti"))
              .select("item_id", "other_item_id", "mark", "other_mark", F.lit(1).alias("shared")))
     columns = "item_id", "other_item_id", "mark", "other_mark"
     # a pair without another reviewer counts its common bits only, so each product needs its best such pairs alone
@@ -54,6 +57,24 @@ def products_rated_together(clean: DataFrame, n: int = 10, least: int = 2, apart
             .select("item_id", "rank", "other_item_id", "n_shared"))
 
 
+def _pairs_of_users(rated: DataFrame, activity: DataFrame) -> DataFrame:
+    """``item_id, mark, other_item_id, other_mark``: each user's pairs of products, the smaller id first.
+
+    There are as many tasks as the pairs need. A user with more pairs than a task should join is dealt into
+    chunks: a product meets all of the user's others in its own chunk.
+    """
+    n_pairs = F.col("n") * (F.col("n") - 1) / 2
+    tasks = max(rated.sparkSession.sparkContext.defaultParallelism, int((activity.agg(F.sum(n_pairs)).first()[0] or 0) // PAIRS_IN_TASK) + 1)
+    crowded = activity.where(n_pairs > PAIRS_IN_TASK).select("user_id", F.ceil(n_pairs / PAIRS_IN_TASK).cast("int").alias("chunks"))
+    dealt = rated.join(broadcast_if_small(crowded), "user_id", "left").fillna(1, "chunks")
+    keys = "user_id", "chunk"
+    one = dealt.select("user_id", "item_id", "mark", F.pmod(F.xxhash64("item_id"), F.col("chunks")).cast("int").alias("chunk"))
+    other = dealt.select("user_id", F.col("item_id").alias("other_item_id"), F.col("mark").alias("other_mark"),
+                         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    return (one.repartition(tasks, *keys).join(other.repartition(tasks, *keys), list(keys))
+            .where(F.col("item_id") < F.col("other_item_id")))
+
+
 def _best_by_mark(marks: DataFrame, n: int) -> DataFrame:
     """Each marked product's ``n`` others with the most common bits, ties by id, the smaller id of a pair first.
 
